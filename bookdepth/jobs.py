@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookdepth.operators import book as bk
 from bookdepth.operators import imbalance as im
+from bookdepth.operators import sequencing as sq
 from bookdepth.sources.tables import read_table
 
 
@@ -34,3 +36,62 @@ def parse_books(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_malformed(spark: SparkSession, root: str) -> DataFrame:
     return im.drop_malformed(read_table(spark, root, "book_log"))
+
+
+# --- sequencing and books (depth_diffs + depth_snapshots) -------------------
+
+
+def _feed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, root, "depth_diffs"), read_table(spark, root, "depth_snapshots")
+
+
+def classify_diffs(spark: SparkSession, root: str) -> DataFrame:
+    return sq.classify_diffs(*_feed(spark, root))
+
+
+def sequence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return sq.sequence_gaps(*_feed(spark, root))
+
+
+def align_warmup(spark: SparkSession, root: str) -> DataFrame:
+    return sq.align_warmup(*_feed(spark, root))
+
+
+def sync_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sq.sync_sessions(*_feed(spark, root))
+
+
+def seed_levels(spark: SparkSession, root: str) -> DataFrame:
+    return bk.seed_levels(read_table(spark, root, "depth_snapshots"))
+
+
+def book_levels(spark: SparkSession, root: str) -> DataFrame:
+    return bk.book_levels(*_feed(spark, root))
+
+
+def top_levels(spark: SparkSession, root: str) -> DataFrame:
+    return bk.top_levels(*_feed(spark, root))
+
+
+def book_events(spark: SparkSession, root: str) -> DataFrame:
+    return bk.book_events(*_feed(spark, root))
+
+
+def best_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return bk.best_quotes(bk.book_events(*_feed(spark, root)))
+
+
+def level_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+    return bk.level_lifetimes(*_feed(spark, root))
+
+
+def crossed_books(spark: SparkSession, root: str) -> DataFrame:
+    diffs, snapshots = _feed(spark, root)
+    return bk.crossed_books(bk.book_events_of(sq.sequenced(diffs, snapshots), snapshots))
+
+
+BOOK_AS_OF_DEFAULT_MS = 1791194400000  # 2026-10-05 10:00:00 UTC
+
+
+def book_as_of(spark: SparkSession, root: str, at: int = BOOK_AS_OF_DEFAULT_MS) -> DataFrame:
+    return bk.book_as_of(bk.book_events(*_feed(spark, root)), at)

@@ -3,11 +3,20 @@
 Tests run each statement next to its query and compare the results.
 """
 
-from bookdepth.operators import imbalance_sql
+from bookdepth.operators import book_sql, imbalance_sql, sequencing_sql
 
 REFERENCE_SQL = {
     "windowed_imbalance": imbalance_sql.WINDOWED_IMBALANCE_SQL,
     "latest_book_per_window": imbalance_sql.LATEST_BOOK_PER_WINDOW_SQL,
     "weighted_depth": imbalance_sql.WEIGHTED_DEPTH_SQL,
     "imbalance_ratio": imbalance_sql.IMBALANCE_RATIO_SQL,
+    "classify_diffs": sequencing_sql.CLASSIFY_DIFFS_SQL,
+    "sequence_gaps": sequencing_sql.SEQUENCE_GAPS_SQL,
+    "align_warmup": sequencing_sql.ALIGN_WARMUP_SQL,
+    "sync_sessions": sequencing_sql.SYNC_SESSIONS_SQL,
+    "seed_levels": book_sql.SEED_LEVELS_SQL,
+    "book_levels": book_sql.BOOK_LEVELS_SQL,
+    "top_levels": book_sql.TOP_LEVELS_SQL,
+    "book_events": book_sql.BOOK_EVENTS_SQL,
+    "best_quotes": book_sql.BEST_QUOTES_SQL,
 }
