@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookdepth.operators import book as bk
+from bookdepth.operators import eventtime as et
+from bookdepth.operators import history as hi
+from bookdepth.operators import serving as sv
 from bookdepth.operators import imbalance as im
 from bookdepth.operators import sequencing as sq
 from bookdepth.sources.tables import read_table
@@ -95,3 +98,102 @@ BOOK_AS_OF_DEFAULT_MS = 1791194400000  # 2026-10-05 10:00:00 UTC
 
 def book_as_of(spark: SparkSession, root: str, at: int = BOOK_AS_OF_DEFAULT_MS) -> DataFrame:
     return bk.book_as_of(bk.book_events(*_feed(spark, root)), at)
+
+
+# --- event time and lateness (book_log) -------------------------------------
+
+
+def with_event_time(spark: SparkSession, root: str) -> DataFrame:
+    return et.with_event_time(read_table(spark, root, "book_log"))
+
+
+def late_events(spark: SparkSession, root: str) -> DataFrame:
+    return et.late_events(read_table(spark, root, "book_log"))
+
+
+def tumbling_windows(spark: SparkSession, root: str) -> DataFrame:
+    return et.tumbling_windows(read_table(spark, root, "book_log"))
+
+
+def late_event_report(spark: SparkSession, root: str) -> DataFrame:
+    return et.late_event_report(read_table(spark, root, "book_log"))
+
+
+def csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    return hi.csv_lines(im.windowed_imbalance(read_table(spark, root, "book_log")))
+
+
+# --- history (history_lines) ------------------------------------------------
+
+
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return hi.parse_lines(read_table(spark, root, "history_lines"))
+
+
+def read_history(spark: SparkSession, root: str, from_hour: str | None = None,
+                 to_hour: str | None = None) -> DataFrame:
+    history = hi.read_history(read_table(spark, root, "history_lines"), from_hour, to_hour)
+    history.createOrReplaceTempView("imbalance_history")
+    return history.drop("file_name", "line_no")
+
+
+def history_stats(spark: SparkSession, root: str) -> DataFrame:
+    return hi.history_stats(_history(spark, root))
+
+
+def history_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return hi.history_dedup(_history(spark, root))
+
+
+def history_folder_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return hi.history_folder_mismatch(_history(spark, root))
+
+
+def history_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return hi.history_coverage(_history(spark, root))
+
+
+def approx_imbalance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return hi.approx_imbalance_quantiles(_history(spark, root))
+
+
+def gauge(spark: SparkSession, root: str) -> DataFrame:
+    return sv.gauge(_history(spark, root))
+
+
+# --- serving (latest_dump, lookup_requests, viewer_sessions) ----------------
+
+EXPIRY_AS_OF = "2026-10-05 11:00:00"
+
+
+def lookup_latest(spark: SparkSession, root: str) -> DataFrame:
+    return sv.lookup_latest(read_table(spark, root, "lookup_requests"), read_table(spark, root, "latest_dump"))
+
+
+def expire_latest(spark: SparkSession, root: str, as_of: str = EXPIRY_AS_OF, ttl_s: int = 3600) -> DataFrame:
+    return sv.expire_latest(read_table(spark, root, "latest_dump"), sv.utc_ms(as_of), ttl_s)
+
+
+def sample_latest(spark: SparkSession, root: str, until: str = sv.DEFAULT_UNTIL) -> DataFrame:
+    return sv.sample_latest(read_table(spark, root, "viewer_sessions"), _history(spark, root), until)
+
+
+def dashboard_feed(spark: SparkSession, root: str, until: str = sv.DEFAULT_UNTIL) -> DataFrame:
+    return sv.dashboard_feed(read_table(spark, root, "viewer_sessions"), _history(spark, root), until)
+
+
+def viewer_load(spark: SparkSession, root: str, until: str = sv.DEFAULT_UNTIL) -> DataFrame:
+    return sv.viewer_load(read_table(spark, root, "viewer_sessions"), until)
+
+
+def latest_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return sv.latest_reconcile(read_table(spark, root, "latest_dump"), _history(spark, root))
+
+
+def upsert_latest(spark: SparkSession, root: str) -> DataFrame:
+    return sv.upsert_latest(et.closed_imbalance(read_table(spark, root, "book_log")),
+                            read_table(spark, root, "latest_dump"))
+
+
+def latest_key_values(spark: SparkSession, root: str) -> DataFrame:
+    return sv.latest_key_values(upsert_latest(spark, root))
