@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookdepth.operators import analytics as an
 from bookdepth.operators import book as bk
 from bookdepth.operators import eventtime as et
 from bookdepth.operators import history as hi
 from bookdepth.operators import serving as sv
 from bookdepth.operators import imbalance as im
+from bookdepth.operators import quality as qa
 from bookdepth.operators import sequencing as sq
+from bookdepth.sources import feed, wire
 from bookdepth.sources.tables import read_table
 
 
@@ -197,3 +200,88 @@ def upsert_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_key_values(spark: SparkSession, root: str) -> DataFrame:
     return sv.latest_key_values(upsert_latest(spark, root))
+
+
+# --- raw feed and wire frames -----------------------------------------------
+
+
+def read_diffs(spark: SparkSession, root: str) -> DataFrame:
+    return feed.read_diffs(read_table(spark, root, "feed_messages"))
+
+
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return feed.read_snapshots(read_table(spark, root, "feed_messages"))
+
+
+def diff_summary(spark: SparkSession, root: str) -> DataFrame:
+    return qa.diff_summary(read_table(spark, root, "depth_diffs"))
+
+
+def encode_books(spark: SparkSession, root: str) -> DataFrame:
+    return wire.encode_books(read_table(spark, root, "book_log"))
+
+
+def decode_books(spark: SparkSession, root: str) -> DataFrame:
+    return wire.decode_books(read_table(spark, root, "book_frames"))
+
+
+def dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    return qa.dead_letters(read_table(spark, root, "book_frames"), read_table(spark, root, "book_log"))
+
+
+# --- analysis ---------------------------------------------------------------
+
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    return im.windowed_imbalance(read_table(spark, root, "book_log"))
+
+
+def imbalance_sign_runs(spark: SparkSession, root: str) -> DataFrame:
+    return an.imbalance_sign_runs(_series(spark, root))
+
+
+def imbalance_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    return an.imbalance_minute_bars(_series(spark, root))
+
+
+def imbalance_ewma(spark: SparkSession, root: str, alpha: float = 0.2) -> DataFrame:
+    return an.imbalance_ewma(_series(spark, root), alpha)
+
+
+def imbalance_correlation(spark: SparkSession, root: str, reference: str = an.REFERENCE_SYMBOL) -> DataFrame:
+    return an.imbalance_correlation(_series(spark, root), reference)
+
+
+def window_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return an.window_quotes(read_table(spark, root, "book_log"))
+
+
+def order_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
+    return an.order_flow_imbalance(read_table(spark, root, "book_log"))
+
+
+def book_depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    return an.book_depth_profile(read_table(spark, root, "book_log"))
+
+
+def imbalance_return_regression(spark: SparkSession, root: str) -> DataFrame:
+    return an.imbalance_return_regression(read_table(spark, root, "book_log"))
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def feed_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return qa.feed_quality_hourly(*_feed(spark, root))
+
+
+def snapshot_checks(spark: SparkSession, root: str) -> DataFrame:
+    return qa.snapshot_checks(read_table(spark, root, "depth_snapshots"))
+
+
+def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
+    return qa.snapshot_summary(read_table(spark, root, "depth_snapshots"))
+
+
+def approx_distinct_levels(spark: SparkSession, root: str) -> DataFrame:
+    return qa.approx_distinct_levels(read_table(spark, root, "depth_diffs"))

@@ -56,3 +56,25 @@ def max_before(df: DataFrame, order_col: str, value_col: str, out_col: str = "ma
     return (keyed.join(F.broadcast(carried), "_chunk")
             .withColumn(out_col, F.greatest(F.col("_carry"), F.max(value_col).over(within)))
             .drop("_chunk", "_carry"))
+
+
+def previous_row(df: DataFrame, key_cols: list[str], order_col: str, payload: list[str],
+                 out_col: str = "prev", rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Adds ``out_col``: the payload struct of the previous row of the same key in ``order_col`` order.
+
+    A key (a hot symbol) is cut into chunks of the order column; within a
+    chunk ``lag`` finds the previous row, and the first row of a chunk takes
+    the last row of the key's nearest earlier chunk from a one-row-per-chunk
+    summary.
+    """
+    lo, width = chunking(df, order_col, rows_per_chunk)
+    keyed = df.withColumn("_chunk", chunk_of(F.col(order_col), lo, width))
+    row = F.struct(*[F.col(c) for c in payload])
+    last_of_chunk = (keyed.groupBy(*key_cols, "_chunk")
+                     .agg(F.max_by(row, F.col(order_col)).alias("_last")))
+    by_chunk = Window.partitionBy(*key_cols).orderBy("_chunk")
+    carried = last_of_chunk.select(*key_cols, "_chunk", F.lag("_last").over(by_chunk).alias("_carry"))
+    within = Window.partitionBy(*key_cols, "_chunk").orderBy(order_col)
+    return (keyed.join(carried, [*key_cols, "_chunk"])
+            .withColumn(out_col, F.coalesce(F.lag(row).over(within), F.col("_carry")))
+            .drop("_chunk", "_carry"))
