@@ -108,7 +108,11 @@ def _numbers_valid() -> Column:
 
 def frame_dead_letters(frames: DataFrame, schema_id: int = wire.SCHEMA_ID) -> DataFrame:
     """Rejected frames with their reason, and decoded events that hold a bad number text."""
-    decoded = wire.decoded_frames(frames, schema_id)
+    return frame_dead_letters_of(wire.decoded_frames(frames, schema_id))
+
+
+def frame_dead_letters_of(decoded: DataFrame) -> DataFrame:
+    """Quarantine rows of already decoded frames (see ``wire.decoded_frames``)."""
     reason = F.coalesce(F.col("reason"), F.when(~_numbers_valid(), F.lit(BAD_NUMBER)))
     return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("log_offset", "reason", "symbol"))

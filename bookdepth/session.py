@@ -35,13 +35,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, state versions and written tables live below it, so
     a lost executor or a restarted job finds them again. There is no default:
-    a machine-local temporary folder would not survive on a cluster.
+    a machine-local temporary folder would not survive on a cluster. Without
+    the setting, jobs keep their state below the SQL warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        # The warehouse is the cluster's shared table storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_bookdepth"
     return root.rstrip("/")
 
 
