@@ -50,3 +50,20 @@ def history_long(text: Column) -> Column:
 def history_double(text: Column) -> Column:
     """Decimal piece of a history line; null unless it follows the history grammar."""
     return F.when(text.rlike(HISTORY_DOUBLE_PATTERN), text.try_cast("double"))
+
+
+_DOUBLE_RE = None
+
+
+def parse_number_text(text: str | None) -> tuple[bool, float]:
+    """Python reading of the same grammar, for per-key state kept in Python: (valid, value)."""
+    global _DOUBLE_RE
+    if _DOUBLE_RE is None:
+        import re
+        _DOUBLE_RE = re.compile(DOUBLE_PATTERN)
+    if text is None or not _DOUBLE_RE.match(text):
+        return False, 0.0
+    body = text.strip("".join(chr(c) for c in range(0x21))).rstrip("dDfF")
+    if "x" in body or "X" in body:
+        return True, float.fromhex(body)
+    return True, float(body)

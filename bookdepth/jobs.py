@@ -14,8 +14,10 @@ from bookdepth.operators import eventtime as et
 from bookdepth.operators import history as hi
 from bookdepth.operators import serving as sv
 from bookdepth.operators import imbalance as im
+from bookdepth.operators import model as ml
 from bookdepth.operators import quality as qa
 from bookdepth.operators import sequencing as sq
+from bookdepth.session import run_folder
 from bookdepth.sources import feed, wire
 from bookdepth.sources.tables import read_table
 
@@ -285,3 +287,13 @@ def snapshot_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_levels(spark: SparkSession, root: str) -> DataFrame:
     return qa.approx_distinct_levels(read_table(spark, root, "depth_diffs"))
+
+
+def write_history_parquet(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    path = path or run_folder(spark, "history_parquet") + "/imbalance"
+    hi.write_history_parquet(_history(spark, root), path)
+    return spark.read.parquet(path).select(*hi.SIX, "dt_hour")
+
+
+def imbalance_direction_model(spark: SparkSession, root: str) -> DataFrame:
+    return ml.imbalance_direction_model(read_table(spark, root, "book_log"))

@@ -78,3 +78,17 @@ def previous_row(df: DataFrame, key_cols: list[str], order_col: str, payload: li
     return (keyed.join(carried, [*key_cols, "_chunk"])
             .withColumn(out_col, F.coalesce(F.lag(row).over(within), F.col("_carry")))
             .drop("_chunk", "_carry"))
+
+
+def rank_within(df: DataFrame, key_cols: list[str], order_col: str, out_col: str,
+                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Adds the 0-based rank of each row within its key in ``order_col`` order, in two levels."""
+    lo, width = chunking(df, order_col, rows_per_chunk)
+    keyed = df.withColumn("_chunk", chunk_of(F.col(order_col), lo, width))
+    counts = keyed.groupBy(*key_cols, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*key_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = counts.select(*key_cols, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(*key_cols, "_chunk").orderBy(order_col)
+    return (keyed.join(carried, [*key_cols, "_chunk"])
+            .withColumn(out_col, (F.col("_carry") + F.row_number().over(within) - 1).cast("long"))
+            .drop("_chunk", "_carry"))

@@ -1,0 +1,146 @@
+"""Books rebuilt incrementally over the captured diff and snapshot feeds read as streams.
+
+Both feeds are tagged and unioned, then ``applyInPandasWithState`` keeps, per
+session, its sequencing position, ``last``, whether it hit a gap, its full
+depth book (deletes uncover levels below the published top) and the diffs
+that arrived before its snapshot. Rows of a micro-batch arrive unordered, so
+each call orders its diffs by ``arrival_seq``; landing repeats are skipped by
+that order. The same state machine, without the book, raises gap alerts.
+"""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from bookdepth.functions.numbers import DELETE_QUANTITY, parse_number_text
+from bookdepth.operators import book as bk
+from bookdepth.operators import sequencing as sq
+from bookdepth.schemas import SIDE
+
+FEED_ROW = ["session_id", "symbol", "kind", "arrival_seq", "event_time", "first_update_id",
+            "final_update_id", "last_update_id", "bids", "asks"]
+
+STATE = T.StructType([T.StructField("state", T.StringType())])
+
+BOOKS_OUT = T.StructType([f for f in bk.BOOK_EVENTS_SCHEMA.fields if f.name != "session_id"])
+GAPS_OUT = T.StructType([
+    T.StructField("session_id", T.LongType()), T.StructField("symbol", T.StringType()),
+    T.StructField("arrival_seq", T.LongType()), T.StructField("event_time", T.LongType()),
+    T.StructField("expected_id", T.LongType()), T.StructField("got_id", T.LongType()),
+    T.StructField("during_warmup", T.BooleanType()),
+])
+
+
+def tagged_feed(diffs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Diffs and snapshots as one stream of rows keyed by session."""
+    d = diffs.select("session_id", "symbol", F.lit("diff").alias("kind"), "arrival_seq", "event_time",
+                     "first_update_id", "final_update_id", F.lit(None).cast("long").alias("last_update_id"),
+                     "bids", "asks")
+    s = snapshots.select("session_id", "symbol", F.lit("snapshot").alias("kind"),
+                         F.lit(None).cast("long").alias("arrival_seq"), F.lit(None).cast("long").alias("event_time"),
+                         F.lit(None).cast("long").alias("first_update_id"),
+                         F.lit(None).cast("long").alias("final_update_id"), "last_update_id", "bids", "asks")
+    return d.unionByName(s)
+
+
+def _levels(side) -> list[tuple[str, str]]:
+    if side is None:
+        return []
+    return [(lv["price"], lv["quantity"]) for lv in side]
+
+
+def _load_book(levels: dict) -> dict[str, bk._Side]:
+    book = {"bid": bk._Side("bid"), "ask": bk._Side("ask")}
+    for side in ("bid", "ask"):
+        for price, quantity in levels.get(side, []):
+            _set(book[side], price, quantity)
+    return book
+
+
+def _set(side: bk._Side, price: str, quantity: str) -> None:
+    valid, value = parse_number_text(price)
+    side.set(price, quantity, valid, valid and value != value, value if valid and value == value else 0.0)
+
+
+def _dump_book(book: dict[str, bk._Side]) -> dict:
+    return {side: [[p, q] for p, q in book[side].qty.items()] for side in ("bid", "ask")}
+
+
+def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLISHED_DEPTH):
+    """The per-session state function: ``mode`` is 'books' or 'gaps'."""
+    books_mode = mode == "books"
+    columns = (BOOKS_OUT if books_mode else GAPS_OUT).fieldNames()
+
+    def fold(key, frames, state):
+        st = json.loads(state.get[0]) if state.exists else {
+            "snap": None, "last": None, "pos": 0, "seen": None, "gap": False, "book": {}, "pending": []}
+        rows = pd.concat(list(frames), ignore_index=True)
+        snaps = rows[rows["kind"] == "snapshot"]
+        if st["snap"] is None and len(snaps):
+            snap = snaps.iloc[0]
+            st["snap"] = int(snap["last_update_id"])
+            st["last"] = st["snap"]
+            seeded = {"bid": {}, "ask": {}}
+            for side, col in (("bid", "bids"), ("ask", "asks")):
+                for price, quantity in _levels(snap[col]):
+                    seeded[side][price] = quantity
+            st["book"] = {side: list(v.items()) for side, v in seeded.items()}
+        for _, d in rows[rows["kind"] == "diff"].iterrows():
+            st["pending"].append({"seq": int(d["arrival_seq"]), "symbol": d["symbol"], "et": int(d["event_time"]),
+                                  "U": int(d["first_update_id"]), "u": int(d["final_update_id"]),
+                                  "bids": _levels(d["bids"]), "asks": _levels(d["asks"])})
+        out = {c: [] for c in columns}
+        if st["snap"] is not None and st["pending"]:
+            book = _load_book(st["book"]) if books_mode and not st["gap"] else None
+            for d in sorted(st["pending"], key=lambda x: x["seq"]):
+                if st["seen"] is not None and d["seq"] <= st["seen"]:
+                    continue
+                st["seen"] = d["seq"]
+                pos = st["pos"]
+                st["pos"] += 1
+                if st["gap"]:
+                    continue
+                last = st["last"]
+                stale = d["u"] <= last
+                if not stale and d["U"] > last + 1:
+                    st["gap"] = True
+                    if not books_mode:
+                        for c, v in zip(columns, (key[0], d["symbol"], d["seq"], d["et"], last + 1, d["U"],
+                                                  pos < warmup)):
+                            out[c].append(v)
+                    book = None
+                    continue
+                if not stale:
+                    st["last"] = d["u"]
+                    if book is not None:
+                        for side, entries in (("bid", d["bids"]), ("ask", d["asks"])):
+                            for price, quantity in entries:
+                                if quantity == DELETE_QUANTITY:
+                                    book[side].remove(price)
+                                else:
+                                    _set(book[side], price, quantity)
+                if books_mode and pos >= warmup and book is not None:
+                    for c, v in zip(columns, (d["symbol"], d["et"], st["last"], book["bid"].top(depth),
+                                              book["ask"].top(depth), d["seq"])):
+                        out[c].append(v)
+            st["pending"] = []
+            st["book"] = _dump_book(book) if book is not None else {}
+        state.update((json.dumps(st),))
+        yield pd.DataFrame(out, columns=columns)
+
+    return fold
+
+
+def rebuild_stream(diffs: DataFrame, snapshots: DataFrame, mode: str = "books",
+                   warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLISHED_DEPTH) -> DataFrame:
+    """Streaming books (mode 'books') or gap alerts (mode 'gaps') per captured session."""
+    schema = BOOKS_OUT if mode == "books" else GAPS_OUT
+    return (tagged_feed(diffs, snapshots).groupBy("session_id")
+            .applyInPandasWithState(session_fold(mode, warmup, depth), schema, STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
