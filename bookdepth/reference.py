@@ -3,7 +3,7 @@
 Tests run each statement next to its query and compare the results.
 """
 
-from bookdepth.operators import book_sql, imbalance_sql, sequencing_sql
+from bookdepth.operators import book_sql, eventtime_sql, history_sql, imbalance_sql, sequencing_sql
 
 REFERENCE_SQL = {
     "windowed_imbalance": imbalance_sql.WINDOWED_IMBALANCE_SQL,
@@ -19,4 +19,15 @@ REFERENCE_SQL = {
     "top_levels": book_sql.TOP_LEVELS_SQL,
     "book_events": book_sql.BOOK_EVENTS_SQL,
     "best_quotes": book_sql.BEST_QUOTES_SQL,
+    "with_event_time": eventtime_sql.WITH_EVENT_TIME_SQL,
+    "late_events": eventtime_sql.LATE_EVENTS_SQL,
+    "tumbling_windows": eventtime_sql.TUMBLING_WINDOWS_SQL,
+    "late_event_report": eventtime_sql.LATE_EVENT_REPORT_SQL,
+    "imbalance_job": eventtime_sql.CLOSED_IMBALANCE_SQL,
+    "diff_summary": history_sql.DIFF_SUMMARY_SQL,
+    "snapshot_summary": history_sql.SNAPSHOT_SUMMARY_SQL,
+    "read_history": history_sql.READ_HISTORY_SQL,
+    "history_stats": history_sql.HISTORY_STATS_SQL,
+    "history_coverage": history_sql.HISTORY_COVERAGE_SQL,
+    "lookup_latest": history_sql.LOOKUP_LATEST_SQL,
 }
