@@ -33,6 +33,20 @@ from bookdepth.schemas import SIDE
 PUBLISHED_DEPTH = 20
 FOLD_DIFFS = 4096
 
+_TEXTS = T.ArrayType(T.StringType())
+
+# What the fold emits: sides as parallel price and quantity lists, zipped into
+# levels on the JVM afterwards (cheaper to move through Arrow than structs).
+FOLD_OUTPUT = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("event_time", T.LongType()),
+    T.StructField("last_update_id", T.LongType()),
+    T.StructField("bid_prices", _TEXTS), T.StructField("bid_quantities", _TEXTS),
+    T.StructField("ask_prices", _TEXTS), T.StructField("ask_quantities", _TEXTS),
+    T.StructField("arrival_seq", T.LongType()),
+    T.StructField("session_id", T.LongType()),
+])
+
 BOOK_EVENTS_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("event_time", T.LongType()),
@@ -176,6 +190,10 @@ class _Side:
     def top(self, n: int) -> list[dict]:
         return [{"price": k[3], "quantity": self.qty[k[3]]} for k in self.keys[:n]]
 
+    def top_lists(self, n: int) -> tuple[list[str], list[str]]:
+        prices = [k[3] for k in self.keys[:n]]
+        return prices, [self.qty[p] for p in prices]
+
 
 def fold_books(rows: pd.DataFrame, depth: int = PUBLISHED_DEPTH) -> pd.DataFrame:
     """Replays one chunk: seeds, then entries and publish marks in position order.
@@ -186,7 +204,7 @@ def fold_books(rows: pd.DataFrame, depth: int = PUBLISHED_DEPTH) -> pd.DataFrame
     """
     book = {"bid": _Side("bid"), "ask": _Side("ask")}
     rows = rows.sort_values(["position", "kind", "idx"], kind="stable")
-    out = {c: [] for c in BOOK_EVENTS_SCHEMA.fieldNames()}
+    out = {c: [] for c in FOLD_OUTPUT.fieldNames()}
     for kind, side, price, quantity, is_delete, valid, is_nan, num, seq, et, last_id, symbol, session in zip(
             rows["kind"].to_numpy(), rows["side"].to_numpy(), rows["price"].to_numpy(),
             rows["quantity"].to_numpy(), rows["is_delete"].to_numpy(), rows["price_valid"].to_numpy(),
@@ -197,8 +215,12 @@ def fold_books(rows: pd.DataFrame, depth: int = PUBLISHED_DEPTH) -> pd.DataFrame
             out["symbol"].append(symbol)
             out["event_time"].append(int(et))
             out["last_update_id"].append(int(last_id))
-            out["bids"].append(book["bid"].top(depth))
-            out["asks"].append(book["ask"].top(depth))
+            bid_prices, bid_quantities = book["bid"].top_lists(depth)
+            ask_prices, ask_quantities = book["ask"].top_lists(depth)
+            out["bid_prices"].append(bid_prices)
+            out["bid_quantities"].append(bid_quantities)
+            out["ask_prices"].append(ask_prices)
+            out["ask_quantities"].append(ask_quantities)
             out["arrival_seq"].append(int(seq))
             out["session_id"].append(int(session))
         elif is_delete:
@@ -255,8 +277,15 @@ def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_
                      "arrival_seq", "event_time", F.col("last_after").alias("last_id"), "symbol"))
     live_chunks = marks.select("session_id", "chunk").distinct()
     rows = level_rows.join(live_chunks, ["session_id", "chunk"]).unionByName(marks)
-    return rows.groupBy("session_id", "chunk").applyInPandas(
-        lambda pdf: fold_books(pdf, depth), schema=BOOK_EVENTS_SCHEMA)
+    folded = rows.groupBy("session_id", "chunk").applyInPandas(
+        lambda pdf: fold_books(pdf, depth), schema=FOLD_OUTPUT)
+
+    def levels(prices: str, quantities: str) -> Column:
+        return F.zip_with(prices, quantities, lambda p, q: F.struct(p.alias("price"), q.alias("quantity")))
+
+    return folded.select("symbol", "event_time", "last_update_id",
+                         levels("bid_prices", "bid_quantities").alias("bids"),
+                         levels("ask_prices", "ask_quantities").alias("asks"), "arrival_seq", "session_id")
 
 
 def book_events(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
