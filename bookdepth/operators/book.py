@@ -202,9 +202,11 @@ def fold_books(rows: pd.DataFrame, depth: int = PUBLISHED_DEPTH) -> pd.DataFrame
     mark per published diff (kind 2). A mark sorts after the entries of its
     own diff, so it sees the book after that diff.
     """
+    out = {c: [] for c in FOLD_OUTPUT.fieldNames()}
+    if not (rows["kind"] == _MARK).any():
+        return _frame(out)
     book = {"bid": _Side("bid"), "ask": _Side("ask")}
     rows = rows.sort_values(["position", "kind", "idx"], kind="stable")
-    out = {c: [] for c in FOLD_OUTPUT.fieldNames()}
     for kind, side, price, quantity, is_delete, valid, is_nan, num, seq, et, last_id, symbol, session in zip(
             rows["kind"].to_numpy(), rows["side"].to_numpy(), rows["price"].to_numpy(),
             rows["quantity"].to_numpy(), rows["is_delete"].to_numpy(), rows["price_valid"].to_numpy(),
@@ -227,7 +229,11 @@ def fold_books(rows: pd.DataFrame, depth: int = PUBLISHED_DEPTH) -> pd.DataFrame
             book[side].remove(price)
         else:
             book[side].set(price, quantity, bool(valid), bool(is_nan), float(num))
-    return pd.DataFrame(out, columns=list(out))
+    return _frame(out)
+
+
+def _frame(columns: dict[str, list]) -> pd.DataFrame:
+    return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})
 
 
 def _price_flags(price: Column) -> list[Column]:
@@ -275,8 +281,8 @@ def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_
                      F.lit(False).alias("price_nan"), F.lit(0.0).alias("price_num"),
                      F.lit(None).cast("string").alias("quantity"), F.lit(False).alias("is_delete"),
                      "arrival_seq", "event_time", F.col("last_after").alias("last_id"), "symbol"))
-    live_chunks = marks.select("session_id", "chunk").distinct()
-    rows = level_rows.join(live_chunks, ["session_id", "chunk"]).unionByName(marks)
+    # Chunks without a published diff (a short session's warm-up) return nothing.
+    rows = level_rows.unionByName(marks)
     folded = rows.groupBy("session_id", "chunk").applyInPandas(
         lambda pdf: fold_books(pdf, depth), schema=FOLD_OUTPUT)
 
