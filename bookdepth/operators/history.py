@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdepth.functions.numbers import history_double, history_long
-from bookdepth.functions.text import fixed, utc_hour
+from bookdepth.functions.text import fixed, hour_label_epoch_hours, utc_hour
 
 SIX = ["symbol", "window_start", "window_end", "imbalance", "weighted_bids", "weighted_asks"]
 
@@ -117,13 +117,10 @@ def history_folder_mismatch(history: DataFrame) -> DataFrame:
     """Lines whose folder hour differs from the UTC hour of their window start."""
     rows = history.where(F.col("window_start").isNotNull()).withColumn(
         "window_hour", utc_hour(F.col("window_start")))
-    folder_ts = F.try_to_timestamp(F.col("dt_hour"), F.lit("yyyy-MM-dd--HH"))
-    hour_ts = F.to_timestamp(F.col("window_hour"), "yyyy-MM-dd--HH")
-    offset = ((F.unix_seconds(folder_ts) - F.unix_seconds(hour_ts)) / 3600).cast("int")
-    valid_folder = folder_ts.isNotNull() & (F.date_format(folder_ts, "yyyy-MM-dd--HH") == F.col("dt_hour"))
+    window_hours = F.floor(F.col("window_start") / 3_600_000)
+    offset = (hour_label_epoch_hours(F.col("dt_hour")) - window_hours).cast("int")
     return (rows.where(F.col("dt_hour") != F.col("window_hour"))
-            .select("symbol", "window_start", "dt_hour", "window_hour",
-                    F.when(valid_folder, offset).alias("offset_hours")))
+            .select("symbol", "window_start", "dt_hour", "window_hour", offset.alias("offset_hours")))
 
 
 def history_coverage(history: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdepth.functions.rounding import fixed_exact, round_exact
-from bookdepth.functions.text import fixed, symbol_key, utc_hour_of_ts
+from bookdepth.functions.text import fixed, symbol_key, utc_hour_of_ts, utc_instant, utc_time_of_day
 from bookdepth.operators.history import complete_rows, last_written, series
 
 PLAIN_PREFIX = "imbalance:"
@@ -135,7 +135,7 @@ def series_intervals(history: DataFrame) -> DataFrame:
 
 def sample_latest(viewers: DataFrame, history: DataFrame, until: str = DEFAULT_UNTIL) -> DataFrame:
     """Per dashboard client, its symbol's latest value at each second it is connected."""
-    until_ts = F.to_timestamp(F.lit(until))
+    until_ts = utc_instant(utc_ms(until))
     end = F.least(F.coalesce(F.col("disconnected_at"), until_ts), until_ts)
     ticks = (viewers.withColumn("_sym", symbol_key(F.col("symbol_text")))
              .withColumn("_end", end)
@@ -162,7 +162,7 @@ def gauge_figures(df: DataFrame) -> list[Column]:
             fixed_exact(imb, 4).alias("imbalance_text"),
             fixed_exact(F.col("weighted_bids"), 4).alias("bids_text"),
             fixed_exact(F.col("weighted_asks"), 4).alias("asks_text"),
-            F.date_format(F.timestamp_millis(F.col("window_end")), "HH:mm:ss").alias("time_text")]
+            utc_time_of_day(F.col("window_end")).alias("time_text")]
 
 
 def gauge(history: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def dashboard_feed(viewers: DataFrame, history: DataFrame, until: str = DEFAULT_
 
 def viewer_load(viewers: DataFrame, until: str = DEFAULT_UNTIL) -> DataFrame:
     """Per symbol and clock hour: clients connected, clients starting, client-seconds served."""
-    until_ts = F.to_timestamp(F.lit(until))
+    until_ts = utc_instant(utc_ms(until))
     v = (viewers.withColumn("symbol", symbol_key(F.col("symbol_text")))
          .withColumn("_end", F.least(F.coalesce(F.col("disconnected_at"), until_ts), until_ts)))
     spans = v.where(F.col("_end") > F.col("connected_at"))

@@ -29,7 +29,14 @@ def _zigzag(x: Column) -> Column:
 
 
 def _varint_hex(z: Column) -> Column:
-    """Hex of the base-128 varint of a long bit pattern ``z`` (unsigned)."""
+    """Hex of the base-128 varint of a long bit pattern ``z`` (unsigned).
+
+    Values below 128 (string lengths, counts) take the one-byte path.
+    """
+    return F.when((z >= 0) & (z < 0x80), F.lpad(F.hex(z), 2, "0")).otherwise(_varint_hex_long(z))
+
+
+def _varint_hex_long(z: Column) -> Column:
     parts = []
     for k in range(10):
         rest = F.shiftrightunsigned(z, 7 * k)
