@@ -3,7 +3,7 @@
 Tests run each statement next to its query and compare the results.
 """
 
-from bookdepth.operators import book_sql, eventtime_sql, history_sql, imbalance_sql, sequencing_sql
+from bookdepth.operators import analytics_sql, book_sql, eventtime_sql, history_sql, imbalance_sql, sequencing_sql
 
 REFERENCE_SQL = {
     "windowed_imbalance": imbalance_sql.WINDOWED_IMBALANCE_SQL,
@@ -30,4 +30,23 @@ REFERENCE_SQL = {
     "history_stats": history_sql.HISTORY_STATS_SQL,
     "history_coverage": history_sql.HISTORY_COVERAGE_SQL,
     "lookup_latest": history_sql.LOOKUP_LATEST_SQL,
+    "window_quotes": analytics_sql.WINDOW_QUOTES_SQL,
+    "imbalance_minute_bars": analytics_sql.IMBALANCE_MINUTE_BARS_SQL,
+    "imbalance_sign_runs": analytics_sql.IMBALANCE_SIGN_RUNS_SQL,
+    "imbalance_correlation": analytics_sql.IMBALANCE_CORRELATION_SQL,
+    "imbalance_return_regression": analytics_sql.IMBALANCE_RETURN_REGRESSION_SQL,
+    "book_depth_profile": analytics_sql.BOOK_DEPTH_PROFILE_SQL,
+    "order_flow_imbalance": analytics_sql.ORDER_FLOW_IMBALANCE_SQL,
+    "expire_latest": analytics_sql.EXPIRE_LATEST_SQL,
+    "history_dedup": analytics_sql.HISTORY_DEDUP_SQL,
+    "history_folder_mismatch": analytics_sql.HISTORY_FOLDER_MISMATCH_SQL,
+    "crossed_books": analytics_sql.CROSSED_BOOKS_SQL,
+    "book_as_of": analytics_sql.BOOK_AS_OF_SQL,
+    "feed_imbalance_backfill": analytics_sql.FEED_IMBALANCE_BACKFILL_SQL,
+    "read_book_log": analytics_sql.READ_BOOK_LOG_SQL,
+    "write_history_parquet": analytics_sql.WRITE_HISTORY_PARQUET_SQL,
+    "snapshot_checks": analytics_sql.SNAPSHOT_CHECKS_SQL,
+    "feed_quality_hourly": analytics_sql.FEED_QUALITY_HOURLY_SQL,
+    "stream_book_events": book_sql.BOOK_EVENTS_SQL,
+    "gap_alert_stream": sequencing_sql.SEQUENCE_GAPS_SQL,
 }
