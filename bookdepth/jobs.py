@@ -258,6 +258,10 @@ def window_quotes(spark: SparkSession, root: str) -> DataFrame:
     return an.window_quotes(read_table(spark, root, "book_log"))
 
 
+def spread_profile(spark: SparkSession, root: str) -> DataFrame:
+    return an.spread_profile(read_table(spark, root, "book_log"))
+
+
 def order_flow_imbalance(spark: SparkSession, root: str) -> DataFrame:
     return an.order_flow_imbalance(read_table(spark, root, "book_log"))
 

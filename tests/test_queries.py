@@ -161,3 +161,13 @@ def test_history_range_filters_the_scan(spark, root):
     assert "dt_hour" in plan and ">=" in plan or "GreaterThanOrEqual" in plan
     assert {r["dt_hour"] for r in df.select("dt_hour").distinct().collect()} <= {"2026-10-05--09"}
     assert spark.sql("SELECT count(*) FROM imbalance_history").first()[0] == df.count()
+
+
+def test_spread_profile_counts_match_window_quotes(spark, root):
+    book_log = read_table(spark, root, "book_log")
+    quotes = [r for r in an.window_quotes(book_log).collect() if r["spread"] is not None and r["spread"] == r["spread"]]
+    profile = an.spread_profile(book_log).collect()
+    assert sum(r["windows"] for r in profile) == len(quotes)
+    assert sum(r["crossed"] for r in profile) == sum(1 for r in quotes if r["spread"] <= 0)
+    for r in profile:
+        assert r["p50_spread"] <= r["p90_spread"]
