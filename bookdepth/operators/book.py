@@ -29,6 +29,8 @@ from bookdepth.functions.numbers import DELETE_QUANTITY, to_double
 from bookdepth.operators import sequencing as sq
 from bookdepth.operators.ordered import DEFAULT_ROWS_PER_CHUNK
 from bookdepth.schemas import SIDE
+from bookdepth.session import run_folder
+from bookdepth.sources.store import materialize
 
 PUBLISHED_DEPTH = 20
 FOLD_DIFFS = 4096
@@ -245,8 +247,13 @@ def _price_flags(price: Column) -> list[Column]:
 
 def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
                    fold_diffs: int = FOLD_DIFFS) -> DataFrame:
-    """Top-``depth`` book after every live applied or stale diff, with its session_id."""
-    seq = seq.where(F.col("has_snapshot"))
+    """Top-``depth`` book after every live applied or stale diff, with its session_id.
+
+    The sequenced diffs feed three branches (level entries, chunk bounds and
+    publish marks), so they are written once below the checkpoint folder and
+    read back rather than recomputed per branch.
+    """
+    seq = materialize(seq.where(F.col("has_snapshot")), run_folder(seq.sparkSession, "sequenced_diffs"))
     entries = level_entries(seq, snapshots)
     chunk = F.floor(F.col("position") / F.lit(fold_diffs)).cast("long")
 

@@ -57,3 +57,15 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` once to ``path`` (a fresh folder of this run) and reads it back.
+
+    Used where several branches of one job consume the same expensive
+    intermediate: the written table cuts the lineage, so each branch reads it
+    instead of recomputing its shuffles and windows, and a lost executor does
+    not force recomputation either.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
