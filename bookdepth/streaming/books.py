@@ -91,10 +91,13 @@ def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLI
                 for price, quantity in _levels(snap[col]):
                     seeded[side][price] = quantity
             st["book"] = {side: list(v.items()) for side, v in seeded.items()}
-        for _, d in rows[rows["kind"] == "diff"].iterrows():
-            st["pending"].append({"seq": int(d["arrival_seq"]), "symbol": d["symbol"], "et": int(d["event_time"]),
-                                  "U": int(d["first_update_id"]), "u": int(d["final_update_id"]),
-                                  "bids": _levels(d["bids"]), "asks": _levels(d["asks"])})
+        diffs = rows[rows["kind"] == "diff"]
+        for seq, symbol, et, first, final, bids, asks in zip(
+                diffs["arrival_seq"].to_numpy(), diffs["symbol"].to_numpy(), diffs["event_time"].to_numpy(),
+                diffs["first_update_id"].to_numpy(), diffs["final_update_id"].to_numpy(),
+                diffs["bids"].to_numpy(), diffs["asks"].to_numpy()):
+            st["pending"].append({"seq": int(seq), "symbol": symbol, "et": int(et), "U": int(first),
+                                  "u": int(final), "bids": _levels(bids), "asks": _levels(asks)})
         out = {c: [] for c in columns}
         if st["snap"] is not None and st["pending"]:
             book = _load_book(st["book"]) if books_mode and not st["gap"] else None

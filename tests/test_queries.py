@@ -89,6 +89,7 @@ def test_lookups_upper_case_by_unicode_rules(spark):
 
 
 def test_raw_diff_messages(spark):
+    # Made-up raw messages for the test, including deliberately broken payloads.
     ts = datetime(2026, 10, 5, 8, tzinfo=timezone.utc)
     ok = '{"e":"diff","E":5,"s":"XY","U":1,"u":2,"b":[["1.0","2"]],"a":[]}'
     rows = [(1, ts, 7, "depth:xy", "  " + ok + "\r\n"), (2, ts, 7, "depth:xy", ok.replace('"E":5', '"E":"5"')),

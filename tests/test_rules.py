@@ -45,6 +45,7 @@ def test_weighted_depth_and_imbalance_cases(spark):
 
 
 def test_bad_text_deep_in_the_book_drops_the_event(spark):
+    # Made-up books with a deliberately malformed quantity text on level 15.
     deep = ["1"] * 14 + ["1,5"]
     books = _books(spark, [(1, "X", 5, 1, deep, ["1"]), (2, "X", 6, 1, ["1"], ["NaN"])])
     kept = im.drop_malformed(books).collect()
@@ -107,6 +108,7 @@ def test_golden_frame_and_round_trip(spark):
     assert decoded["symbol"] == "X" and decoded["bids"] == [{"price": "1", "quantity": "2"}]
 
 
+# Made-up frames for the test, each broken on purpose in a different way.
 @pytest.mark.parametrize("value,reason", [
     (b"\x00\x00\x00", "short_frame"),
     (b"{\"symbol\":\"X\"}", "bad_magic"),

@@ -16,6 +16,7 @@ WARMUP0 = 0
 
 
 def _feed(spark, snapshot, diffs, session=1, symbol="X"):
+    """A made-up session for the test: one snapshot and diffs (U, u, bids, asks) in arrival order."""
     snaps = spark.createDataFrame(
         [(session, symbol, None, snapshot[0], snapshot[1], snapshot[2])], DEPTH_SNAPSHOTS)
     rows = [(seq, symbol, session, 1000 + seq, u0, u1, bids, asks) for seq, (u0, u1, bids, asks) in enumerate(diffs)]
