@@ -18,7 +18,6 @@ book, however long or hot a session is.
 from __future__ import annotations
 
 import bisect
-import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window

@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB) for summaries, history parsing and serving."""
 
-from bookdepth.operators.imbalance_sql import WINDOWED_IMBALANCE_SQL
 
 DIFF_SUMMARY_SQL = """
 SELECT arrival_seq, symbol, event_time, CAST(len(bids) AS INTEGER) AS n_bids, CAST(len(asks) AS INTEGER) AS n_asks,

@@ -21,7 +21,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from bookdepth.functions.numbers import DELETE_QUANTITY, parse_number_text
 from bookdepth.operators import book as bk
 from bookdepth.operators import sequencing as sq
-from bookdepth.schemas import SIDE
 
 FEED_ROW = ["session_id", "symbol", "kind", "arrival_seq", "event_time", "first_update_id",
             "final_update_id", "last_update_id", "bids", "asks"]
