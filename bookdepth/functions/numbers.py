@@ -32,9 +32,13 @@ HISTORY_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+
 DELETE_QUANTITY = "0.00000000"
 
 
+# The form nearly every exchange text takes; checked first because it is cheap.
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+\.[0-9]+$"
+
+
 def is_number(text: Column) -> Column:
     """True when ``text`` is a valid number text; false for null."""
-    return F.coalesce(text.rlike(DOUBLE_PATTERN), F.lit(False))
+    return F.coalesce(text.rlike(PLAIN_DECIMAL_PATTERN) | text.rlike(DOUBLE_PATTERN), F.lit(False))
 
 
 def to_double(text: Column) -> Column:
