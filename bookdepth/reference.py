@@ -3,7 +3,8 @@
 Tests run each statement next to its query and compare the results.
 """
 
-from bookdepth.operators import analytics_sql, book_sql, eventtime_sql, history_sql, imbalance_sql, sequencing_sql
+from bookdepth.operators import (analytics_sql, book_sql, eventtime_sql, history_sql, imbalance_sql, rendering_sql,
+                                 sequencing_sql)
 
 REFERENCE_SQL = {
     "windowed_imbalance": imbalance_sql.WINDOWED_IMBALANCE_SQL,
@@ -49,4 +50,12 @@ REFERENCE_SQL = {
     "feed_quality_hourly": analytics_sql.FEED_QUALITY_HOURLY_SQL,
     "stream_book_events": book_sql.BOOK_EVENTS_SQL,
     "gap_alert_stream": sequencing_sql.SEQUENCE_GAPS_SQL,
+    "csv_lines": rendering_sql.CSV_LINES_SQL,
+    "write_console": rendering_sql.WRITE_CONSOLE_SQL,
+    "upsert_latest": rendering_sql.UPSERT_LATEST_SQL,
+    "latest_upsert_stream": rendering_sql.UPSERT_LATEST_SQL,
+    "latest_key_values": rendering_sql.LATEST_KEY_VALUES_SQL,
+    "write_history_csv": rendering_sql.WRITE_HISTORY_CSV_SQL,
+    "parse_books": rendering_sql.PARSE_BOOKS_SQL,
+    "drop_malformed": rendering_sql.DROP_MALFORMED_SQL,
 }

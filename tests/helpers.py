@@ -50,6 +50,8 @@ def same(x, y, tol: float = 1e-9) -> bool:
     if isinstance(x, float) and math.isnan(x):
         return isinstance(y, float) and math.isnan(y)
     if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
+        if x == y:
+            return True
         return abs(x - y) <= tol * max(1.0, abs(x))
     if isinstance(x, list) and isinstance(y, list):
         return len(x) == len(y) and all(same(a, b, tol) for a, b in zip(x, y))
