@@ -73,5 +73,5 @@ SELECT r.request_id, h.symbol,
        CASE WHEN h.symbol IS NOT NULL THEN coalesce(TRY_CAST(h.window_start AS BIGINT), CASE WHEN h.window_start IS NULL THEN 0 END) END AS window_start,
        CASE WHEN h.symbol IS NOT NULL THEN coalesce(TRY_CAST(h.window_end AS BIGINT), CASE WHEN h.window_end IS NULL THEN 0 END) END AS window_end,
        CASE WHEN h.symbol IS NULL THEN 'No data for ' || r.symbol_text END AS error
-FROM lookup_requests r LEFT JOIN hashes h ON h.symbol = upper(r.symbol_text)
+FROM lookup_requests r LEFT JOIN hashes h ON h.symbol = upper(replace(r.symbol_text, 'ß', 'ss'))
 """

@@ -4,7 +4,7 @@ Tests run each statement next to its query and compare the results.
 """
 
 from bookdepth.operators import (analytics_sql, book_sql, eventtime_sql, history_sql, imbalance_sql, rendering_sql,
-                                 sequencing_sql)
+                                 sequencing_sql, serving_sql)
 
 REFERENCE_SQL = {
     "windowed_imbalance": imbalance_sql.WINDOWED_IMBALANCE_SQL,
@@ -58,4 +58,10 @@ REFERENCE_SQL = {
     "write_history_csv": rendering_sql.WRITE_HISTORY_CSV_SQL,
     "parse_books": rendering_sql.PARSE_BOOKS_SQL,
     "drop_malformed": rendering_sql.DROP_MALFORMED_SQL,
+    "latest_reconcile": serving_sql.LATEST_RECONCILE_SQL,
+    "viewer_load": serving_sql.VIEWER_LOAD_SQL,
+    "sample_latest": serving_sql.SAMPLE_LATEST_SQL,
+    "lookup_stream": serving_sql.LOOKUP_STREAM_SQL,
+    "level_lifetimes": serving_sql.LEVEL_LIFETIMES_SQL,
+    "imbalance_ewma": serving_sql.IMBALANCE_EWMA_SQL,
 }
