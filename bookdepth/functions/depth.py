@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Reference parameters: ten weighted levels, weight falling by 0.1 per level.
+# Metric parameters: ten weighted levels, the weight falling by 0.1 per level.
 WEIGHTED_LEVELS = 10
 WEIGHT_STEP = 0.1
 
