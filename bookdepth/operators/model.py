@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +56,7 @@ def imbalance_direction_model(book_log: DataFrame, train_share: float = 0.8) ->
         LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    up = F.udf(lambda v: float(v[2]) if v is not None and len(v) > 2 else None, "double")
     scored = model.transform(test)
     return scored.select("symbol", "window_start", "label", "prediction",
-                         up(F.col("probability")).alias("p_up"),
+                         F.get(vector_to_array(F.col("probability")), 2).alias("p_up"),
                          (F.col("label") == F.col("prediction")).alias("correct"))
