@@ -3,6 +3,10 @@
 A white-space-delimited word is a pre-token unit: the tokenizer never joins text across white space.
 Its pieces are counted once per distinct word of the corpus; the counts are then joined to the words'
 frequencies in each document and summed. No list of token ids is ever kept.
+
+Words are dealt out by word, so one task counts and joins all occurrences of its words. The most common
+ones would be most of that traffic and crowd single tasks; their counts are known to all tasks from the
+start, from a list of bounded length.
 """
 
 from __future__ import annotations
@@ -16,60 +20,70 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read, whole_text
+from bookdepth.llm.common import read, whole_text, words
 
 
-def word_frequencies(docs: DataFrame) -> DataFrame:
-    """One row per word and batch of documents: the documents that hold it and how often each does."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            split = pc.ascii_split_whitespace(batch.column("text"))
-            doc, found = pc.list_parent_indices(split).to_numpy(), pc.list_flatten(split)
-            full = pc.not_equal(found, "").to_numpy(zero_copy_only=False)
-            coded = found.filter(pa.array(full)).dictionary_encode()
-            if not len(coded):
-                continue
-            key, n = np.unique(coded.indices.to_numpy().astype(np.int64) * batch.num_rows + doc[full], return_counts=True)
-            word, row = np.divmod(key, batch.num_rows)
-            starts = np.searchsorted(word, np.arange(len(coded.dictionary) + 1)).astype(np.int32)
-            ids = batch.column("doc_id").take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([coded.dictionary, pa.ListArray.from_arrays(pa.array(starts), ids),
-                                              pa.ListArray.from_arrays(pa.array(starts), pa.array(n.astype(np.int32)))],
-                                             ["word", "docs", "times"])
-
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, "word string, docs array<long>, times array<int>")
-
-
-def word_pieces(words: DataFrame, tokenizer: str) -> DataFrame:
-    """The number of tokens of every word. ``tokenizer`` is the path of a tokenizer's JSON file."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        model = Tokenizer.from_file(tokenizer)
-        model.no_truncation()
-        model.no_padding()
-        for batch in batches:
-            found = batch.column("word").to_pylist()
-            sizes = [len(e.ids) for k in range(0, len(found), 5000)
-                     for e in model.encode_batch_fast(found[k:k + 5000], add_special_tokens=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(sizes, pa.int64())], ["word", "pieces"])
+def pieces(found: list[str], tokenizer: str) -> np.ndarray:
+    """The number of tokens of every word."""
+    from tokenizers import Tokenizer
+    model = Tokenizer.from_file(tokenizer)
+    model.no_truncation()
+    model.no_padding()
+    return np.array([len(e.ids) for k in range(0, len(found), 5000)
+                     for e in model.encode_batch_fast(found[k:k + 5000], add_special_tokens=False)], np.int64)
+
 
-    return words.mapInArrow(run, "word string, pieces long")
+def common_words(docs: DataFrame, look_at: int, most: int) -> list[str]:
+    """Up to ``most`` frequent words of ``look_at`` documents. Which ones only matters for speed."""
+    some = docs.limit(look_at).select(F.explode(words(whole_text())).alias("word"))
+    return [r.word for r in some.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, look_at: int = 2000, most: int = 20_000) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of every document.
 
-    A null or empty text has no bytes and no tokens. Rows that share a doc_id are parts of one
-    document and are added up; other columns are dropped.
+    ``tokenizer`` is the path of a tokenizer's JSON file. A null or empty text has no bytes and no
+    tokens. Rows that share a doc_id are parts of one document and are added up; other columns are
+    dropped.
     """
-    frequencies = word_frequencies(docs)
-    pieces = word_pieces(frequencies.select("word").distinct(), tokenizer)
-    tokens = (frequencies.join(pieces, "word")
-              .select("pieces", F.inline(F.arrays_zip("docs", "times")))
-              .select(F.col("docs").alias("doc_id"), F.lit(0).cast("long").alias("n_bytes"),
-                      (F.col("pieces") * F.col("times")).alias("n_tokens")))
-    sizes = docs.select("doc_id", F.octet_length(whole_text()).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens"))
-    return (sizes.union(tokens).groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    common = common_words(docs, look_at, most)
+    shared = docs.sparkSession.sparkContext.broadcast((common, pieces(common, tokenizer)))
+
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens in common words per document (no word), and each other word's frequency in it."""
+        known, sizes = pa.array(shared.value[0], pa.string()), np.r_[shared.value[1], 0]
+        for batch in batches:
+            split = pc.ascii_split_whitespace(batch.column("text"))
+            doc, found = pc.list_parent_indices(split).to_numpy(), pc.list_flatten(split)
+            at = pc.fill_null(pc.index_in(found, known), -1).to_numpy()
+            sure = np.bincount(doc, sizes[at], batch.num_rows).astype(np.int64)
+            n_bytes = pc.binary_length(batch.column("text")).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.nulls(batch.num_rows, pa.string()), batch.column("doc_id"), n_bytes, pa.array(sure)],
+                                             ["word", "doc_id", "n_bytes", "n"])
+            rest = (at < 0) & pc.not_equal(found, "").to_numpy(zero_copy_only=False)
+            coded = found.filter(pa.array(rest)).dictionary_encode()
+            key, n = np.unique(coded.indices.to_numpy().astype(np.int64) * batch.num_rows + doc[rest], return_counts=True)
+            word, row = np.divmod(key, max(1, batch.num_rows))
+            yield pa.RecordBatch.from_arrays([coded.dictionary.take(pa.array(word)), batch.column("doc_id").take(pa.array(row)),
+                                              pa.array(np.zeros(len(n), np.int64)), pa.array(n.astype(np.int64))], ["word", "doc_id", "n_bytes", "n"])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Tokens per document in the words of one part, each word being counted when first met."""
+        counted: dict[str, int] = {}
+        for batch in batches:
+            coded = batch.column("word").dictionary_encode()  # no word: n is a number of tokens
+            met = coded.dictionary.to_pylist()
+            new = [w for w in met if w not in counted]
+            counted.update(zip(new, pieces(new, tokenizer).tolist()))
+            sizes = np.array([*(counted[w] for w in met), 1], np.int64)
+            tokens = sizes[pc.fill_null(coded.indices, -1).to_numpy()] * batch.column("n").to_numpy()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens)],
+                                             ["doc_id", "n_bytes", "n_tokens"])
+
+    dealt = docs.select("doc_id", whole_text().alias("text")).mapInArrow(frequencies, "word string, doc_id long, n_bytes long, n long")
+    part = F.when(F.col("word").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("word"))
+    return (dealt.repartition(part).mapInArrow(join, "doc_id long, n_bytes long, n_tokens long")
+            .groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
