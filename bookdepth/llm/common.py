@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +74,13 @@ def text_parts(docs: DataFrame, megabytes: int = 16) -> int:
     """Into how many parts to deal what all texts yield, for about ``megabytes`` of text each."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return int(max(8, -(-size // (megabytes << 20))))
+
+
+def sliced(batches: Iterator[pa.RecordBatch], megabytes: int = 6) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``megabytes`` of text, so that a task's memory stays small."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+            edges = np.flatnonzero(np.diff(sizes // (megabytes << 20))) + 1
+            for a, b in zip([0, *edges], [*edges, batch.num_rows]):
+                yield batch.slice(a, b - a)

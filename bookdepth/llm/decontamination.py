@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read, whole_text
+from bookdepth.llm.common import read, sliced, whole_text
 
 BLOCK = 64
 SEQUENCE = 5
@@ -135,8 +135,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, ov
         shared = spark.sparkContext.broadcast(build_index(items[k:k + block]))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                hits = list(search(shared.value, batch, threshold, overlap)) if batch.num_rows else []
+            for batch in sliced(batches):
+                hits = list(search(shared.value, batch, threshold, overlap))
                 if hits:
                     row, *rest = zip(*hits)
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(rest[0], pa.int64()),

@@ -11,22 +11,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import best_cut, labelled_sample, read, stored, whole_text
+from bookdepth.llm.common import best_cut, labelled_sample, read, sliced, stored, whole_text
 
 BUCKETS = 1 << 16
 ORDER = 4
 
 
-def hashed_ngrams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all byte n-grams of the texts, one after another, and where each text starts.
 
     Texts are joined with ``ORDER`` zero bytes, so that n-grams never mix texts and none is empty.
     """
-    raw = [t.encode("utf-8", "replace") + b"\0" * ORDER for t in texts]
+    raw = [t + b"\0" * ORDER for t in texts.cast(pa.binary()).to_pylist()]
     data = np.frombuffer(b"".join(raw) + b"\0" * ORDER, dtype=np.uint8).astype(np.uint32)
     n = len(data) - ORDER
     gram = data[:n] | data[1:n + 1] << 8 | data[2:n + 2] << 16 | data[3:n + 3] << 24
@@ -42,18 +43,19 @@ def fit_ratio(docs: DataFrame, sample: DataFrame, smoothing: float = 4.0) -> np.
     """
     trusted = sample.where("trusted AND NOT held_out").select("doc_id", F.lit(True).alias("in_target"))
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), dtype=np.int64)
-        for frame in frames:
-            for k, part in enumerate((frame.text, frame.text[frame.in_target])):
+        for batch in sliced(batches):
+            text = batch.column("text")
+            for k, part in enumerate((text, text.filter(batch.column("in_target")))):
                 if len(part):
                     totals[k] += np.bincount(hashed_ngrams(part)[0], minlength=BUCKETS)
         seen = np.flatnonzero(totals[0])
-        yield pd.DataFrame({"bucket": seen.astype(np.int32), "n": totals[0][seen], "n_target": totals[1][seen]})
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *(pa.array(t[seen]) for t in totals)], ["bucket", "n", "n_target"])
 
     counts = (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(trusted), "doc_id", "left")
               .select("text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-              .mapInPandas(count, "bucket int, n long, n_target long")
+              .mapInArrow(count, "bucket int, n long, n_target long")
               .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())
     ratio, n, n_target = np.zeros(BUCKETS), counts.n.sum(), counts.n_target.sum()  # one row per bucket at most
     if n_target:
@@ -67,15 +69,14 @@ def log_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
     """doc_id and log_weight of every row; an empty or null text weighs 0, its likelihoods being equal."""
     table = docs.sparkSession.sparkContext.broadcast(ratio)
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if len(frame):
-                grams, starts = hashed_ngrams(frame.text)
-                total = np.add.reduceat(table.value[grams], starts)
-                total[frame.text.str.len() == 0] = 0
-                yield pd.DataFrame({"doc_id": frame.doc_id, "log_weight": total})
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            grams, starts = hashed_ngrams(batch.column("text"))
+            total = np.add.reduceat(table.value[grams], starts)
+            total[pc.equal(batch.column("text"), "").to_numpy(zero_copy_only=False)] = 0
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total)], ["doc_id", "log_weight"])
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInPandas(score, "doc_id long, log_weight double")
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(score, "doc_id long, log_weight double")
 
 
 def kth_largest(df: DataFrame, column: str, k: int, bins: int = 1000) -> float | None:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import labelled_sample, read, text_parts, whole_text
+from bookdepth.llm.common import labelled_sample, read, sliced, text_parts, whole_text
 
 BITS = 18  # of a word's number; 0 stands before the first word
 PAIRS = 1 << 20
@@ -56,7 +56,7 @@ def count_words(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, width), np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             row, before, word = word_pairs(batch.column("text"))
             pair = (scrambled(before, word) >> np.uint64(2 * BITS - 20)).astype(np.int64) + (1 << BITS)
             chosen = batch.column("in_target").to_numpy(zero_copy_only=False)[row]
@@ -114,7 +114,7 @@ def score(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataF
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["part", "in_target", "docs", "pairs", "losses"]
-        for batch in batches:
+        for batch in sliced(batches):
             row, before, word = word_pairs(batch.column("text"))
             ids, target = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("in_target").to_numpy(zero_copy_only=False)
             pair = scrambled(before, word)

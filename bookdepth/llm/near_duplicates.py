@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read, stored, whole_text
+from bookdepth.llm.common import read, sliced, stored, whole_text
 
 WORDS = 5
 SIMILAR = 75  # per cent of the union that the intersection must reach
@@ -63,9 +63,8 @@ def frequency_sketch(docs: DataFrame) -> np.ndarray:
     """Documents per hashed shingle, counted over the whole corpus in an array of fixed size."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLICE * SLICES, np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                total += np.bincount((shingles(batch.column("text"))[1] >> np.uint64(44)).astype(np.int64), minlength=len(total))
+        for batch in sliced(batches):
+            total += np.bincount((shingles(batch.column("text"))[1] >> np.uint64(44)).astype(np.int64), minlength=len(total))
         for k, part in enumerate(total.reshape(SLICES, SLICE)):
             if part.any():
                 yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part], pa.list_(pa.int64()))], ["slice", "n"])
@@ -85,7 +84,7 @@ def prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
     shared, common = docs.sparkSession.sparkContext.broadcast(sketch), 4 * sketch.mean() + 16
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             row, shingle = shingles(batch.column("text"))
             n = np.bincount(row, minlength=batch.num_rows)
             held = shared.value[(shingle >> np.uint64(44)).astype(np.int64)]
@@ -100,7 +99,7 @@ def prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
             sizes = np.bincount(row[taken], minlength=batch.num_rows)
             sums = [np.zeros(batch.num_rows, np.uint64) for _ in range(2)]
             for k, total in enumerate(sums):
-                np.add.at(total, row, mixed(shingle + np.uint64(k + 1) * BASE))
+                np.add.at(total, row, mixed(shingle ^ np.uint64(k + 1)))
             offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
@@ -113,7 +112,7 @@ def prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             row, shingle = shingles(batch.column("text"))
             offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.view(np.int64)))],

@@ -12,6 +12,7 @@ start, from a list of bounded length.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,26 +21,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read, whole_text, words
+from bookdepth.llm.common import read, sliced, whole_text
 
 
-def pieces(found: list[str], tokenizer: str) -> np.ndarray:
-    """The number of tokens of every word."""
+def load(tokenizer: str):
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(tokenizer)
     model.no_truncation()
     model.no_padding()
+    return model
+
+
+def pieces(found: list[str], model) -> np.ndarray:
+    """The number of tokens of every word."""
     return np.array([len(e.ids) for k in range(0, len(found), 5000)
                      for e in model.encode_batch_fast(found[k:k + 5000], add_special_tokens=False)], np.int64)
 
 
 def common_words(docs: DataFrame, look_at: int, most: int) -> list[str]:
     """Up to ``most`` frequent words of ``look_at`` documents. Which ones only matters for speed."""
-    some = docs.limit(look_at).select(F.explode(words(whole_text())).alias("word"))
-    return [r.word for r in some.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
+    counts = Counter(word for row in docs.select(F.substring(whole_text(), 1, 10_000)).take(look_at) for word in row[0].split())
+    return [word for word, _ in counts.most_common(most)]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, look_at: int = 2000, most: int = 20_000) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, look_at: int = 1000, most: int = 20_000) -> DataFrame:
     """doc_id, n_bytes, n_tokens and over_limit (more than ``limit`` tokens) of every document.
 
     ``tokenizer`` is the path of a tokenizer's JSON file. A null or empty text has no bytes and no
@@ -47,12 +52,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, look_at: in
     dropped.
     """
     common = common_words(docs, look_at, most)
-    shared = docs.sparkSession.sparkContext.broadcast((common, pieces(common, tokenizer)))
+    shared = docs.sparkSession.sparkContext.broadcast((common, pieces(common, load(tokenizer))))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens in common words per document (no word), and each other word's frequency in it."""
         known, sizes = pa.array(shared.value[0], pa.string()), np.r_[shared.value[1], 0]
-        for batch in batches:
+        for batch in sliced(batches):
             split = pc.ascii_split_whitespace(batch.column("text"))
             doc, found = pc.list_parent_indices(split).to_numpy(), pc.list_flatten(split)
             at = pc.fill_null(pc.index_in(found, known), -1).to_numpy()
@@ -70,11 +75,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, look_at: in
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens per document in the words of one part, each word being counted when first met."""
         counted: dict[str, int] = {}
+        model = load(tokenizer)
         for batch in batches:
             coded = batch.column("word").dictionary_encode()  # no word: n is a number of tokens
             met = coded.dictionary.to_pylist()
             new = [w for w in met if w not in counted]
-            counted.update(zip(new, pieces(new, tokenizer).tolist()))
+            counted.update(zip(new, pieces(new, model).tolist()))
             sizes = np.array([*(counted[w] for w in met), 1], np.int64)
             tokens = sizes[pc.fill_null(coded.indices, -1).to_numpy()] * batch.column("n").to_numpy()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(tokens)],
