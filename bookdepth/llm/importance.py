@@ -38,8 +38,8 @@ def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_ratio(docs: DataFrame, sample: DataFrame, smoothing: float = 4.0) -> np.ndarray:
     """log(trusted / raw) per bucket, counted over every document; zeros without trusted text.
 
-    The raw multinomial is the prior of the trusted one, with ``smoothing`` counts per bucket, so
-    n-grams too rare to tell the two apart weigh nothing.
+    ``smoothing`` is added to a bucket's count in trusted text and to the count expected from raw
+    text, so n-grams too rare to tell the two apart weigh next to nothing.
     """
     trusted = sample.where("trusted AND NOT held_out").select("doc_id", F.lit(True).alias("in_target"))
 
@@ -59,9 +59,8 @@ def fit_ratio(docs: DataFrame, sample: DataFrame, smoothing: float = 4.0) -> np.
               .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas())
     ratio, n, n_target = np.zeros(BUCKETS), counts.n.sum(), counts.n_target.sum()  # one row per bucket at most
     if n_target:
-        prior = smoothing * BUCKETS
-        share = counts.n.to_numpy() / n
-        ratio[counts.bucket] = np.log((counts.n_target.to_numpy() + prior * share) / ((n_target + prior) * share))
+        expected = counts.n.to_numpy() * (n_target / n)
+        ratio[counts.bucket] = np.log((counts.n_target.to_numpy() + smoothing) / (expected + smoothing))
     return ratio
 
 
