@@ -18,22 +18,22 @@ DOUBLE_PATTERN = (
     r"^[\x00-\x20]*[+-]?(NaN|Infinity|"
     r"(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     r"|0[xX]([0-9a-fA-F]+\.?[0-9a-fA-F]*|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?)"
-    r"[\x00-\x20]*$"
+    r"[\x00-\x20]*\z"  # the very end: $ also matches before a last line break
 )
 
 # Integer text of the history files: optional minus and decimal digits.
-LONG_PATTERN = r"^-?[0-9]+$"
+LONG_PATTERN = r"^-?[0-9]+\z"
 
 # Decimal text of the history files: optional sign, decimal with optional
 # exponent, NaN or Infinity.
-HISTORY_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+HISTORY_DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # The only quantity text that deletes a level.
 DELETE_QUANTITY = "0.00000000"
 
 
 # The form nearly every exchange text takes; checked first because it is cheap.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+\.[0-9]+$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+\.[0-9]+\z"
 
 
 def is_number(text: Column) -> Column:
@@ -64,7 +64,7 @@ def parse_number_text(text: str | None) -> tuple[bool, float]:
     global _DOUBLE_RE
     if _DOUBLE_RE is None:
         import re
-        _DOUBLE_RE = re.compile(DOUBLE_PATTERN)
+        _DOUBLE_RE = re.compile(DOUBLE_PATTERN.replace(r"\z", r"\Z"))
     if text is None or not _DOUBLE_RE.match(text):
         return False, 0.0
     body = text.strip("".join(chr(c) for c in range(0x21))).rstrip("dDfF")

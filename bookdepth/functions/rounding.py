@@ -49,11 +49,17 @@ def fixed_exact(x: Column, places: int) -> Column:
     keeps its sign even when it rounds to zero, while negative zero prints
     without one.
     """
-    units = scaled_units(x, places)
     scale = 10 ** places
-    body = F.concat((units / F.lit(scale)).cast("long").cast("string"), F.lit("."),
-                    F.lpad(F.pmod(units, F.lit(scale)).cast("string"), places, "0")) if places else \
-        units.cast("string")
+    # The whole part and the rest of a double are exact, so only the rest needs rounding and the
+    # scaled value never outgrows a long.
+    finite = ~F.isnan(x) & (F.abs(x) < 9e18)
+    size = F.when(finite, F.abs(x)).otherwise(F.lit(0.0))
+    whole = F.floor(size)
+    units = scaled_units(size - whole, places)
+    body = (whole + F.when(units == scale, 1).otherwise(0)).cast("string")
+    if places:
+        body = F.concat(body, F.lit("."), F.lpad(F.pmod(units, F.lit(scale)).cast("string"), places, "0"))
+    body = F.when(finite, body).otherwise(F.format_string(f"%.{places}f", F.abs(x)))
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
     return (F.when(F.isnan(x), F.lit("NaN"))
             .when(x == float("inf"), F.lit("Infinity"))
@@ -63,7 +69,8 @@ def fixed_exact(x: Column, places: int) -> Column:
 
 def round_exact(x: Column, places: int) -> Column:
     """The double nearest to ``x`` rounded at ``places`` decimals on its exact value."""
-    units = scaled_units(x, places)
+    small = F.abs(x) < float(2 ** 52 // 10 ** places)  # above, doubles have no digits to round away
+    units = scaled_units(F.when(small, x), places)
     value = units.cast("double") / float(10 ** places)
-    return (F.when(F.isnan(x) | (F.abs(x) == float("inf")), x)
+    return (F.when(F.isnan(x) | ~small, x)
             .otherwise(F.when(x < 0, -value).otherwise(value)))

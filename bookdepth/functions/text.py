@@ -33,9 +33,11 @@ def utc_hour(epoch_ms: Column) -> Column:
     """``yyyy-MM-dd--HH`` label of the UTC hour of an epoch-millisecond time.
 
     Built from epoch arithmetic (a date from the day number, the hour from the
-    remainder), so it does not depend on the session time zone.
+    remainder), so it does not depend on the session time zone. Times outside
+    the years 1 to 9999 have no label.
     """
-    day = F.date_from_unix_date(F.floor(epoch_ms / 86_400_000).cast("int"))
+    number = F.floor(epoch_ms / 86_400_000)
+    day = F.date_from_unix_date(F.when(number.between(-719_162, 2_932_896), number).cast("int"))
     hour = F.pmod(F.floor(epoch_ms / 3_600_000), F.lit(24))
     return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("--"), _two(hour))
 

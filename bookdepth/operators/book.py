@@ -277,8 +277,9 @@ def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_
         "session_id", chunk.alias("chunk"), F.lit(_ENTRY).alias("kind"), "position", "idx", "side", "price",
         *_price_flags(F.col("price")), "quantity", "is_delete")
     level_rows = seeds.unionByName(changes).select(
-        "*", F.lit(None).cast("long").alias("arrival_seq"), F.lit(None).cast("long").alias("event_time"),
-        F.lit(None).cast("long").alias("last_id"), F.lit(None).cast("string").alias("symbol"))
+        # Zeros, not nulls: pandas would turn a long column with nulls into doubles and round the ids.
+        "*", F.lit(0).cast("long").alias("arrival_seq"), F.lit(0).cast("long").alias("event_time"),
+        F.lit(0).cast("long").alias("last_id"), F.lit(None).cast("string").alias("symbol"))
 
     marks = (seq.where(~F.col("warmup") & F.col("status").isin(sq.APPLIED, sq.STALE))
              .select("session_id", chunk.alias("chunk"), F.lit(_MARK).alias("kind"), "position",

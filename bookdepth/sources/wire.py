@@ -40,7 +40,8 @@ def _varint_hex_long(z: Column) -> Column:
     parts = []
     for k in range(10):
         rest = F.shiftrightunsigned(z, 7 * k)
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        # A shift by 70 would wrap around; the tenth byte is always the last.
+        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0 if k < 9 else F.lit(False)
         byte = rest.bitwiseAND(F.lit(0x7F)).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         parts.append(F.when((F.lit(k) == 0) | (rest != 0), F.lpad(F.hex(byte), 2, "0")))
     return F.concat_ws("", *parts)

@@ -37,14 +37,17 @@ GAPS_OUT = T.StructType([
 
 
 def tagged_feed(diffs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Diffs and snapshots as one stream of rows keyed by session."""
+    """Diffs and snapshots as one stream of rows keyed by session.
+
+    Ids that a row lacks are 0: pandas would turn a long column with nulls into doubles and round the rest.
+    """
     d = diffs.select("session_id", "symbol", F.lit("diff").alias("kind"), "arrival_seq", "event_time",
-                     "first_update_id", "final_update_id", F.lit(None).cast("long").alias("last_update_id"),
+                     "first_update_id", "final_update_id", F.lit(0).cast("long").alias("last_update_id"),
                      "bids", "asks")
     s = snapshots.select("session_id", "symbol", F.lit("snapshot").alias("kind"),
-                         F.lit(None).cast("long").alias("arrival_seq"), F.lit(None).cast("long").alias("event_time"),
-                         F.lit(None).cast("long").alias("first_update_id"),
-                         F.lit(None).cast("long").alias("final_update_id"), "last_update_id", "bids", "asks")
+                         F.lit(0).cast("long").alias("arrival_seq"), F.lit(0).cast("long").alias("event_time"),
+                         F.lit(0).cast("long").alias("first_update_id"),
+                         F.lit(0).cast("long").alias("final_update_id"), "last_update_id", "bids", "asks")
     return d.unionByName(s)
 
 

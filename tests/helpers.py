@@ -49,6 +49,8 @@ def same(x, y, tol: float = 1e-9) -> bool:
         return x is None and y is None
     if isinstance(x, float) and math.isnan(x):
         return isinstance(y, float) and math.isnan(y)
+    if isinstance(x, int) and isinstance(y, int):
+        return x == y
     if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool):
         if x == y:
             return True
