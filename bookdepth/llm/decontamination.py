@@ -22,21 +22,22 @@ from pyspark.sql import functions as F
 
 from bookdepth.llm.common import read, sliced, whole_text
 
-BLOCK = 64
+BLOCK = 8
 SEQUENCE = 5
 
 
 @dataclass
 class Index:
-    """Items as word lists, and postings: term -> (item, impact), impacts being shares of an item's own score."""
+    """Items as word lists, and postings by block of items: a table of the block's terms by its items.
+
+    Impacts are shares of an item's own score.
+    """
 
     ids: list[int]
     questions: list[list[str]]
     answers: list[list[str]]
     terms: pa.Array
-    starts: np.ndarray
-    items: np.ndarray
-    impacts: np.ndarray
+    blocks: list[tuple[np.ndarray, np.ndarray]]  # the block's terms; their impacts on its items
     bounds: np.ndarray  # terms x blocks: the largest impact in the block
     longest: int
 
@@ -58,13 +59,19 @@ def build_index(rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -
     term, items, impacts = (np.array(x) for x in zip(*found))
     bounds = np.zeros((len(terms), -(-len(texts) // BLOCK)))
     np.maximum.at(bounds, (term, items // BLOCK), impacts)
+    blocks = []
+    for block in range(bounds.shape[1]):
+        own = items // BLOCK == block
+        held_terms, at_row = np.unique(term[own], return_inverse=True)
+        table = np.zeros((len(held_terms) + 1, BLOCK))  # the last row is for terms of other blocks
+        table[at_row, items[own] % BLOCK] = impacts[own]
+        blocks.append((held_terms, table))
     questions, answers = [], []
     for _, text in texts:  # the last sentence is the answer; a single sentence is both
         cut = [m.end() for m in re.finditer(r"[.?!:]\s+(?=\S)", text)]
         questions.append(text[:cut[-1]].split() if cut else text.split())
         answers.append(text[cut[-1]:].split() if cut else text.split())
-    return Index([i for i, _ in texts], questions, answers, pa.array(terms), np.searchsorted(term, np.arange(len(terms) + 1)),
-                 items, impacts, bounds, int(sizes.max()))
+    return Index([i for i, _ in texts], questions, answers, pa.array(terms), blocks, bounds, int(sizes.max()))
 
 
 def share_held(part: list[str], passage: set[tuple[str, ...]], words: set[str]) -> float:
@@ -96,16 +103,17 @@ def search(index: Index, batch: pa.RecordBatch, threshold: float, overlap: float
     edges = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
     ends = np.r_[edges[1:], len(passage)]
     best: dict[tuple[int, int], tuple] = {}
-    for block in range(index.bounds.shape[1]):
-        for k in np.flatnonzero(np.add.reduceat(index.bounds[term, block], edges) >= threshold):
-            scores: dict[int, float] = {}
-            for t in term[edges[k]:ends[k]]:
-                low, high = index.starts[t], index.starts[t + 1]
-                a, b = np.searchsorted(index.items[low:high], [block * BLOCK, (block + 1) * BLOCK]) + low
-                for item, impact in zip(index.items[a:b], index.impacts[a:b]):
-                    scores[item] = scores.get(item, 0.0) + impact
-            hits = [(item, s) for item, s in scores.items() if s >= threshold]
-            if hits:
+    for block, (terms, table) in enumerate(index.blocks):
+        likely = np.flatnonzero(np.add.reduceat(index.bounds[term, block], edges) >= threshold)
+        for some in np.array_split(likely, 1 + len(likely) // 5000) if len(likely) else []:
+            sizes = (ends - edges)[some]
+            starts = np.cumsum(sizes) - sizes
+            wanted = term[np.repeat(edges[some] - starts, sizes) + np.arange(sizes.sum())]
+            row_of = np.minimum(np.searchsorted(terms, wanted), len(terms) - 1)
+            row_of = np.where(terms[row_of] == wanted, row_of, len(terms))
+            scores = np.add.reduceat(table[row_of], starts)
+            for k, scored in zip(some[(scores >= threshold).any(axis=1)], scores[(scores >= threshold).any(axis=1)]):
+                hits = [(block * BLOCK + int(i), float(scored[i])) for i in np.flatnonzero(scored >= threshold)]
                 doc, part = divmod(int(passage[edges[k]]), width)
                 stop = first[doc + 1] if doc + 1 < len(first) else len(words)
                 start = int(first[doc]) + max(0, part - 1) * step
@@ -119,7 +127,7 @@ def search(index: Index, batch: pa.RecordBatch, threshold: float, overlap: float
         yield doc, index.ids[item], *found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6, block: int = 20_000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6, block: int = 1_000) -> DataFrame:
     """Pairs of document and benchmark item it holds: doc_id, item_id, score, question_held, answer_held.
 
     Case and white space do not matter. The benchmark is indexed ``block`` items at a time, which
