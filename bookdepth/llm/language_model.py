@@ -122,7 +122,7 @@ def score(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataF
             often = seen[0] > frequent
             loss = np.bincount(row[often], loss_difference(pair[often], seen[0][often], seen[1][often], shared.value, target[row[often]].astype(np.int64)), batch.num_rows)
             yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([False]), pa.array([ids]), pa.array([[]], pa.list_(pa.int64())),
-                                              pa.array([loss])], names)
+                                              pa.array([loss.astype(np.float64)], pa.list_(pa.float64()))], names)
             row, pair = row[~often], pair[~often]
             part = (pair * np.uint64(parts) >> np.uint64(2 * BITS)).astype(np.int64) * 2 + target[row]
             order = np.argsort(part, kind="stable")
