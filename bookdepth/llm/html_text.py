@@ -38,7 +38,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[str] = []
         self.parts: list[str] = []
-        self.skipping, self.depth, self.in_article = "", 0, 0
+        self.skipping, self.depth, self.in_article, self.in_main = "", 0, 0, 0
 
     def end_line(self, gap: bool = False) -> None:
         text = " ".join("".join(self.parts).split())
@@ -49,6 +49,8 @@ class _Lines(HTMLParser):
             self.lines.extend([""] * WINDOW)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.skipping == "p" and tag not in INLINE:  # a block ends a paragraph that was left open
+            self.skipping = ""
         if self.skipping:
             self.depth += tag == self.skipping
             return
@@ -59,10 +61,11 @@ class _Lines(HTMLParser):
                 or (found.get("role") or "").lower() in ROLES or MARKS.search(named)):
             self.skipping, self.depth = tag, 1
             if tag not in INLINE:
-                self.end_line(gap=not self.in_article)
+                self.end_line(gap=not (self.in_article or self.in_main))
         elif tag in ("article", "main"):
             self.end_line(gap=True)
             self.in_article += tag == "article"
+            self.in_main += tag == "main"
         elif tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
@@ -80,6 +83,7 @@ class _Lines(HTMLParser):
         elif tag in ("article", "main"):
             self.end_line(gap=True)
             self.in_article = max(0, self.in_article - (tag == "article"))
+            self.in_main = max(0, self.in_main - (tag == "main"))
         elif tag not in INLINE:
             self.end_line()
 
