@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookdepth.llm.common import WORD, read, stored, whole_text
@@ -41,8 +41,18 @@ def targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
             .select("source", "source_size", F.least("full", F.coalesce(F.col("level") * F.col("weight"), F.col("full"))).alias("target")))
 
 
-def tilts(sizes: DataFrame, goals: DataFrame, most: float, tolerance: float = 1e-7, steps: int = 60) -> DataFrame:
-    """``goals`` with the source's mean document size and lambda, found by guarded Newton steps."""
+def full(most: float) -> Column:
+    """Whether a source must take every document ``most`` times."""
+    return F.col("target") >= F.col("source_size") * most * (1 - 1e-9)
+
+
+def tilts(sizes: DataFrame, goals: DataFrame, most: float, tolerance: float = 1e-4, steps: int = 60) -> DataFrame:
+    """``goals`` with the source's mean document size and lambda, found by guarded Newton steps.
+
+    Sources whose target is ``most`` times their size take every copy there is; they have no finite
+    lambda and are left out. Rounding to copies makes up for what the tolerance leaves.
+    """
+    goals = goals.where(~full(most))
     counts = stored(sizes.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
     means = counts.groupBy("source").agg((F.sum(F.col("n") * F.col("size")) / F.sum("n")).alias("mean"))
     state = stored(goals.join(means, goals.source.eqNullSafe(means.source), "left").drop(means.source)
@@ -78,8 +88,7 @@ def mix(docs: DataFrame, share: float = 1.5, most: int = 2, seed: int = 0) -> Da
     goals = stored(targets(sizes, share, most), "targets")
     solved = tilts(sizes, goals, most).select(F.col("source").alias("of"), "mean", "tilt")
     goals = goals.join(solved, goals.source.eqNullSafe(F.col("of")), "left").drop("of").withColumnRenamed("source", "of")
-    full = F.col("target") >= F.col("source_size") * most * (1 - 1e-9)
-    rate = (F.when(F.col("size") == 0, 1.0).when(full, float(most))
+    rate = (F.when(F.col("size") == 0, 1.0).when(full(most), float(most))
             .otherwise(F.exp(F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(math.log(most))))))
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     rated = (sizes.join(goals, sizes.source.eqNullSafe(F.col("of"))).drop("of").withColumn("rate", rate)
