@@ -98,9 +98,10 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     spark = docs.sparkSession
     query = spark.createDataFrame([(*c, needs[c[:3]], factors[c[0]]) for c in clauses],
                                   "kind string, factor int, string string, gram string, n_grams int, n_factors int")
-    lower = F.lower(whole_text())
-    postings = docs.select("doc_id", F.explode(F.array_compact(F.array(
-        *[F.when(lower.contains(g), F.lit(g)) for g in sorted({c[3] for c in clauses})]))).alias("gram"))
+    grams = sorted({c[3] for c in clauses})
+    held = lambda lower: F.array_compact(F.array(*[F.when(lower.contains(g), F.lit(g)) for g in grams]))
+    # As the variable of a lambda, the lower-cased text is made once and not for every trigram.
+    postings = docs.select("doc_id", F.explode(F.flatten(F.transform(F.array(F.lower(whole_text())), held))).alias("gram"))
     return (postings.repartition("doc_id").join(F.broadcast(query), "gram")  # as many rows as the rules have trigrams
             .groupBy("doc_id", "kind", "factor", "string", "n_grams", "n_factors").agg(F.count_distinct("gram").alias("n"))
             .where("n = n_grams")
