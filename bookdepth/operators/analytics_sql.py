@@ -189,7 +189,8 @@ SELECT session_id, symbol,
        list_bool_and(list_prepend(true, list_transform(range(1, len(bp)), lambda i: bp[i] >= bp[i + 1]))) AS bids_sorted,
        list_bool_and(list_prepend(true, list_transform(range(1, len(ap)), lambda i: ap[i] <= ap[i + 1]))) AS asks_sorted,
        len(bids) = 0 OR len(asks) = 0 AS empty_side,
-       coalesce({duck_double('bids[1].price')} >= {duck_double('asks[1].price')}, false) AS crossed
+       coalesce({duck_double('bids[1].price')} >= {duck_double('asks[1].price')}
+                AND NOT isnan({duck_double('bids[1].price')}) AND NOT isnan({duck_double('asks[1].price')}), false) AS crossed
 FROM v
 """
 

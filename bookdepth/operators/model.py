@@ -23,7 +23,7 @@ FEATURES = ["imbalance", "prev_imbalance", "imbalance_change", "rel_spread", "de
 
 
 def direction_features(book_log: DataFrame) -> DataFrame:
-    quotes = an.window_quotes(book_log).where(F.col("mid").isNotNull() & (F.col("mid") > 0))
+    quotes = an.window_quotes(book_log).where(~F.isnan("mid") & (F.col("mid") > 0))
     imb = im.windowed_imbalance(book_log).where(~F.isnan("imbalance")
                                                 & (F.col("weighted_bids") > 0) & (F.col("weighted_asks") > 0))
     w = quotes.join(imb.select("symbol", "window_start", "imbalance", "weighted_bids", "weighted_asks"),

@@ -79,7 +79,7 @@ def snapshot_checks(snapshots: DataFrame) -> DataFrame:
         _sorted(valid_prices("bids"), True).alias("bids_sorted"),
         _sorted(valid_prices("asks"), False).alias("asks_sorted"),
         ((F.size("bids") == 0) | (F.size("asks") == 0)).alias("empty_side"),
-        F.coalesce(bid0.isNotNull() & ask0.isNotNull() & (bid0 >= ask0), F.lit(False)).alias("crossed"))
+        F.coalesce(bid0.isNotNull() & ask0.isNotNull() & (bid0 >= ask0) & ~F.isnan(bid0) & ~F.isnan(ask0), F.lit(False)).alias("crossed"))
 
 
 def approx_distinct_levels(diffs: DataFrame, rsd: float = 0.01) -> DataFrame:

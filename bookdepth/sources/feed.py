@@ -44,8 +44,20 @@ def _levels(pairs: Column) -> Column:
     return F.transform(pairs, lambda p: F.struct(p[0].alias("price"), p[1].alias("quantity")))
 
 
-def _is_object(body: Column) -> Column:
-    return body.startswith("{") & body.endswith("}")
+def _one_object(body: Column, texts: tuple[str, ...], sides: tuple[str, ...]) -> Column:
+    """Whether the payload is one JSON object whose ``texts`` are strings and ``sides`` hold only strings.
+
+    ``from_json`` turns any value into text and ignores what follows the first object. Here the body is
+    parsed as the only element of an array, and the types of its values are looked at.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+    ok = body.startswith("{") & body.endswith("}") & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    for name in texts:
+        ok = ok & (kind(f"$[0].{name}") == "STRING")
+    for name in sides:
+        ok = ok & kind(f"$[0].{name}").isin("ARRAY<ARRAY<STRING>>", "ARRAY<VOID>")
+    return F.coalesce(ok, F.lit(False))
 
 
 def read_diffs(messages: DataFrame) -> DataFrame:
@@ -54,7 +66,7 @@ def read_diffs(messages: DataFrame) -> DataFrame:
     parsed = (messages.where(F.col("stream").startswith("depth:"))
               .select("msg_id", "session_id", body.alias("_body"))
               .withColumn("j", F.from_json("_body", DIFF_JSON, _OPTIONS).cast(DIFF_FIELDS)))
-    ok = (_is_object(F.col("_body")) & F.col("j").isNotNull()
+    ok = (_one_object(F.col("_body"), ("s",), ("b", "a")) & F.col("j").isNotNull()
           & F.col("j.event_time").isNotNull() & F.col("j.first_update_id").isNotNull()
           & F.col("j.final_update_id").isNotNull() & F.col("j.symbol").isNotNull()
           & _pairs_ok(F.col("j.b")) & _pairs_ok(F.col("j.a")))
@@ -73,7 +85,7 @@ def read_snapshots(messages: DataFrame) -> DataFrame:
               .select("session_id", F.substring(F.col("stream"), len("snapshot:") + 1, 1 << 30).alias("symbol"),
                       F.col("received_at").alias("fetched_at"), body.alias("_body"))
               .withColumn("j", F.from_json("_body", SNAPSHOT_JSON, _OPTIONS)))
-    ok = (_is_object(F.col("_body")) & F.col("j").isNotNull() & F.col("j.lastUpdateId").isNotNull()
+    ok = (_one_object(F.col("_body"), (), ("bids", "asks")) & F.col("j").isNotNull() & F.col("j.lastUpdateId").isNotNull()
           & _pairs_ok(F.col("j.bids")) & _pairs_ok(F.col("j.asks")))
     return (parsed.where(ok)
             .select("session_id", "symbol", "fetched_at", F.col("j.lastUpdateId").alias("last_update_id"),

@@ -10,6 +10,7 @@ from bookdepth.functions.text import utc_hour
 from bookdepth.operators.book import book_events_of
 from bookdepth.operators import sequencing as sq
 from bookdepth.schemas import TABLES
+from bookdepth.sources import feed
 from bookdepth.sources.wire import _varint_hex
 
 
@@ -47,3 +48,13 @@ def test_large_odd_ids_survive_the_book_rebuild(spark):
     snapshots = spark.createDataFrame([(1, "X", None, base - 1, level, level)], TABLES["depth_snapshots"])
     got = book_events_of(sq.sequenced(diffs, snapshots), snapshots).select("arrival_seq", "last_update_id").collect()
     assert sorted(map(tuple, got)) == [(base + 2 * k, base + k) for k in range(10, 14)]
+
+
+def test_diff_payloads_need_the_right_json_types(spark):
+    # Payloads made up for the test.
+    good = '{"e":"diff","E":1,"s":"X","U":1,"u":2,"b":[["1.0","2"]],"a":[]}'
+    payloads = [good, good.replace('["1.0","2"]', '[1.0,2]'), good.replace('"2"]', '{"q":1}]'), good.replace('"X"', '5'),
+                good + "{}", good + ",{}", good[:-3], "", None, " " + good + "\r\n"]
+    rows = [(i, i, "depth:x", p) for i, p in enumerate(payloads)]
+    found = feed.read_diffs(spark.createDataFrame(rows, "msg_id long, session_id long, stream string, payload string"))
+    assert sorted(r.arrival_seq for r in found.collect()) == [0, 9]
