@@ -19,6 +19,7 @@ from bookdepth.operators import quality as qa
 from bookdepth.operators import sequencing as sq
 from bookdepth.session import run_folder
 from bookdepth.sources import feed, wire
+from bookdepth.sources.store import materialize
 from bookdepth.sources.tables import read_table
 
 
@@ -232,9 +233,10 @@ def latest_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-value store after merging the job's closed windows."""
-    return sv.upsert_latest(et.closed_imbalance(read_table(spark, root, "book_log")),
-                            read_table(spark, root, "latest_dump"))
+    """The latest-value store after merging the job's closed windows, written as a new version and read back."""
+    merged = sv.upsert_latest(et.closed_imbalance(read_table(spark, root, "book_log")),
+                              read_table(spark, root, "latest_dump"))
+    return materialize(merged, run_folder(spark, "latest_store") + "/latest")
 
 
 def latest_key_values(spark: SparkSession, root: str) -> DataFrame:
@@ -271,8 +273,9 @@ def decode_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
-    """Unusable frames and logged books with the reason each was rejected."""
-    return qa.dead_letters(read_table(spark, root, "book_frames"), read_table(spark, root, "book_log"))
+    """Unusable frames and logged books with the reason each was rejected, written to a table and read back."""
+    rejected = qa.dead_letters(read_table(spark, root, "book_frames"), read_table(spark, root, "book_log"))
+    return materialize(rejected, run_folder(spark, "dead_letters") + "/rejected")
 
 
 # --- analysis ---------------------------------------------------------------

@@ -104,33 +104,27 @@ def lookup_latest(requests: DataFrame, dump: DataFrame) -> DataFrame:
         F.when(~found, F.concat(F.lit("No data for "), F.col("symbol_text"))).alias("error"))
 
 
-def asof_join(left: DataFrame, intervals: DataFrame, time_ms: Column, horizon_ms: int,
-              bucket_ms: int = 1000) -> DataFrame:
-    """Left-joins each left row to the interval of its symbol that holds ``time_ms``.
-
-    ``left`` has ``_sym``; ``intervals`` has ``symbol``, ``valid_from`` and
-    ``valid_to`` (ms; null for the open last interval, which is closed at
-    ``horizon_ms``). Each interval is listed under every ``bucket_ms`` bucket
-    it overlaps, so that table grows with the covered time, not with the left
-    side, and the join is an equality on (symbol, bucket) plus the range test:
-    no row is ever compared with a whole symbol.
-    """
-    end = F.coalesce(F.col("valid_to"), F.greatest(F.lit(horizon_ms + 1), F.col("valid_from") + 1))
-    spans = (intervals.withColumn("_end", end)
-             .withColumn("_bucket", F.explode(F.sequence(
-                 F.floor(F.col("valid_from") / bucket_ms).cast("long"),
-                 F.floor((F.col("_end") - 1) / bucket_ms).cast("long")))))
-    keyed = left.withColumn("_t", time_ms).withColumn("_bucket", F.floor(F.col("_t") / bucket_ms).cast("long"))
-    cond = ((keyed["_sym"] == spans["symbol"]) & (keyed["_bucket"] == spans["_bucket"])
-            & (keyed["_t"] >= spans["valid_from"]) & (keyed["_t"] < spans["_end"]))
-    return keyed.join(spans, cond, "left").drop(spans["_bucket"]).drop(keyed["_bucket"])
-
+def asof_join(left: DataFrame, values: DataFrame, time_ms: Column, bucket_ms: int = 60_000) -> DataFrame:
+    """Left-joins each left row to the value of its symbol with the greatest ``window_end`` not after ``time_ms``.
 
-def series_intervals(history: DataFrame) -> DataFrame:
-    """The value series with the interval each value is current: [window_end, next window_end)."""
-    w = Window.partitionBy("symbol").orderBy("window_end")
-    return (series(history).withColumn("valid_from", F.col("window_end"))
-            .withColumn("valid_to", F.lead("window_end").over(w)))
+    ``left`` has ``_sym``. Both sides are sorted together within a symbol's minute, where each left row
+    takes the last value before it. A minute's first rows take the value carried over from the minutes
+    before, of which there is one row each. So a value costs one row however long it stays current.
+    """
+    known = (values.where(F.col("symbol").isNotNull() & F.col("window_end").isNotNull())
+             .select(F.col("symbol").alias("_sym"), F.col("window_end").alias("_t"), F.struct(*values.columns).alias("_value")))
+    both = (left.select("_sym", time_ms.alias("_t"), F.struct(*left.columns).alias("_row"))
+            .unionByName(known, allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.col("_t") / bucket_ms)))
+    minutes = Window.partitionBy("_sym").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("_sym", "_bucket")
+               .agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.col("_t"))).alias("_last"))
+               .select("_sym", "_bucket", F.last("_last", ignorenulls=True).over(minutes).alias("_carried")))
+    so_far = (Window.partitionBy("_sym", "_bucket").orderBy("_t", F.col("_row").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.withColumn("_value", F.last("_value", ignorenulls=True).over(so_far)).where(F.col("_row").isNotNull())
+            .join(carried, ["_sym", "_bucket"], "left")
+            .select("_row.*", F.coalesce("_value", "_carried").alias("_value")).select(*left.columns, "_value.*"))
 
 
 def sample_latest(viewers: DataFrame, history: DataFrame, until: str = DEFAULT_UNTIL) -> DataFrame:
@@ -145,11 +139,10 @@ def sample_latest(viewers: DataFrame, history: DataFrame, until: str = DEFAULT_U
                      "connected_at")
              .withColumn("tick", F.timestamp_micros(F.unix_micros("connected_at") + F.col("k") * 1000000))
              .drop("k", "connected_at"))
-    horizon_ms = utc_ms(until)
     # A tick at t sees values whose window_end <= t, so compare at millisecond
     # floor: window_end (ms) <= t (us) holds exactly when window_end <= floor(t / 1000).
     tick_ms = F.floor(F.unix_micros("tick") / 1000).cast("long")
-    joined = asof_join(ticks, series_intervals(history), tick_ms, horizon_ms)
+    joined = asof_join(ticks, series(history), tick_ms)
     return (joined.where(F.col("symbol").isNotNull())
             .select("client_id", "tick", "symbol", "imbalance", "weighted_bids", "weighted_asks", "window_end"))
 

@@ -5,7 +5,10 @@ session, its sequencing position, ``last``, whether it hit a gap, its full
 depth book (deletes uncover levels below the published top) and the diffs
 that arrived before its snapshot. Rows of a micro-batch arrive unordered, so
 each call orders its diffs by ``arrival_seq``; landing repeats are skipped by
-that order. The same state machine, without the book, raises gap alerts.
+that order. Where ids are missing, the missing diffs may only be late: the book
+waits with all later diffs and goes on once they arrive. The gap is final, and
+the session over, when diffs ``late_ms`` newer have arrived. The same state
+machine, without the book, raises gap alerts at once.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from bookdepth.operators import sequencing as sq
 FEED_ROW = ["session_id", "symbol", "kind", "arrival_seq", "event_time", "first_update_id",
             "final_update_id", "last_update_id", "bids", "asks"]
 
+LATE_MS = 600_000
+
 STATE = T.StructType([T.StructField("state", T.StringType())])
 
 BOOKS_OUT = T.StructType([f for f in bk.BOOK_EVENTS_SCHEMA.fields if f.name != "session_id"])
@@ -74,7 +79,8 @@ def _dump_book(book: dict[str, bk._Side]) -> dict:
     return {side: [[p, q] for p, q in book[side].qty.items()] for side in ("bid", "ask")}
 
 
-def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLISHED_DEPTH):
+def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLISHED_DEPTH,
+                 late_ms: int = LATE_MS):
     """The per-session state function: ``mode`` is 'books' or 'gaps'."""
     books_mode = mode == "books"
     columns = (BOOKS_OUT if books_mode else GAPS_OUT).fieldNames()
@@ -83,6 +89,9 @@ def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLI
         st = json.loads(state.get[0]) if state.exists else {
             "snap": None, "last": None, "pos": 0, "seen": None, "gap": False, "book": {}, "pending": []}
         rows = pd.concat(list(frames), ignore_index=True)
+        if st["gap"]:  # the session is over
+            yield pd.DataFrame({c: [] for c in columns})
+            return
         snaps = rows[rows["kind"] == "snapshot"]
         if st["snap"] is None and len(snaps):
             snap = snaps.iloc[0]
@@ -102,25 +111,29 @@ def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLI
                                   "u": int(final), "bids": _levels(bids), "asks": _levels(asks)})
         out = {c: [] for c in columns}
         if st["snap"] is not None and st["pending"]:
-            book = _load_book(st["book"]) if books_mode and not st["gap"] else None
-            for d in sorted(st["pending"], key=lambda x: x["seq"]):
+            book = _load_book(st["book"]) if books_mode else None
+            waiting = sorted(st["pending"], key=lambda x: x["seq"])
+            st["pending"] = []
+            for k, d in enumerate(waiting):
                 if st["seen"] is not None and d["seq"] <= st["seen"]:
                     continue
+                last = st["last"]
+                stale = d["u"] <= last
+                missing = not stale and d["U"] > last + 1
+                if missing and books_mode and max(x["et"] for x in waiting[k:]) < d["et"] + late_ms:
+                    st["pending"] = waiting[k:]
+                    break
                 st["seen"] = d["seq"]
                 pos = st["pos"]
                 st["pos"] += 1
-                if st["gap"]:
-                    continue
-                last = st["last"]
-                stale = d["u"] <= last
-                if not stale and d["U"] > last + 1:
+                if missing:
                     st["gap"] = True
                     if not books_mode:
                         for c, v in zip(columns, (key[0], d["symbol"], d["seq"], d["et"], last + 1, d["U"],
                                                   pos < warmup)):
                             out[c].append(v)
                     book = None
-                    continue
+                    break
                 if not stale:
                     st["last"] = d["u"]
                     if book is not None:
@@ -134,7 +147,6 @@ def session_fold(mode: str, warmup: int = sq.WARMUP_DIFFS, depth: int = bk.PUBLI
                     for c, v in zip(columns, (d["symbol"], d["et"], st["last"], book["bid"].top(depth),
                                               book["ask"].top(depth), d["seq"])):
                         out[c].append(v)
-            st["pending"] = []
             st["book"] = _dump_book(book) if book is not None else {}
         state.update((json.dumps(st),))
         yield pd.DataFrame(out, columns=columns)

@@ -21,12 +21,12 @@ ANSWER = T.StructType([
 ])
 
 
-def answer_lookups(requests: DataFrame, intervals: DataFrame, horizon_ms: int) -> DataFrame:
+def answer_lookups(requests: DataFrame, values: DataFrame) -> DataFrame:
     """Each request with the series value current at ``requested_at``, or the error text."""
     req = requests.withColumn("_sym", symbol_key(F.col("symbol_text")))
     at_ms = F.floor(F.unix_micros("requested_at") / 1000).cast("long")
-    joined = sv.asof_join(req, intervals, at_ms, horizon_ms)
-    found = F.col("valid_from").isNotNull()
+    joined = sv.asof_join(req, values, at_ms)
+    found = F.col("window_end").isNotNull()
     return joined.select(
         "request_id", F.when(found, F.col("_sym")).alias("symbol"),
         *[F.when(found, F.col(c)).alias(c) for c in
@@ -38,14 +38,14 @@ def lookup_stream(spark: SparkSession, root: str, out: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Lookups read as a stream, each answered from the history series as of its request time."""
     out = out or run_folder(spark, "lookup_stream") + "/answers"
-    intervals = sv.series_intervals(hi.parse_lines(read_table(spark, root, "history_lines")))
+    values = sv.series(hi.parse_lines(read_table(spark, root, "history_lines")))
     answers = VersionedTable(spark, out, ANSWER)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         latest = batch.agg(F.max(F.unix_millis("requested_at"))).first()[0]
         if latest is None:
             return
-        answers.write(answer_lookups(batch, intervals, latest), batch_id)
+        answers.write(answer_lookups(batch, values.where(F.col("window_end") <= latest)), batch_id)
 
     (stream_table(spark, root, "lookup_requests", max_files_per_trigger).writeStream.foreachBatch(each)
      .option("checkpointLocation", out + "_checkpoint").trigger(availableNow=True).start().awaitTermination())

@@ -4,6 +4,8 @@ give exactly the batch results."""
 from __future__ import annotations
 
 import os
+import time
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -70,6 +72,26 @@ def test_streamed_books_with_late_snapshots_equal_batch(spark, small, tmp_path):
     assert_frames_equal(got, want, ["arrival_seq"])
 
 
+def test_streamed_books_wait_for_diffs_of_a_later_batch(spark, tmp_path):
+    """Made-up diffs without a gap, their later half arriving first."""
+    root = str(tmp_path / "tables")
+    level = "struct<price:string,quantity:string>"
+    first = (1 << 53) + 1
+    diffs = [(first + 2 * k, "TESTUSDT", 7, 1000 * k, 101 + k, 101 + k, [("1.0", f"{k + 1}.0")], []) for k in range(40)]
+    for part in (diffs[20:], diffs[:20]):
+        (spark.createDataFrame(part, "arrival_seq long, symbol string, session_id long, event_time long, first_update_id long, "
+                                     f"final_update_id long, bids array<{level}>, asks array<{level}>")
+         .coalesce(1).write.mode("append").parquet(f"{root}/depth_diffs.parquet"))
+        time.sleep(1.1)  # files are streamed by their time
+    (spark.createDataFrame([(7, "TESTUSDT", datetime(2026, 10, 5), 100, [("1.0", "9.0")], [("2.0", "9.0")])],
+                           f"session_id long, symbol string, fetched_at timestamp, last_update_id long, bids array<{level}>, asks array<{level}>")
+     .write.parquet(f"{root}/depth_snapshots.parquet"))
+    got = feed.stream_book_events(spark, root, max_files_per_trigger=1).toPandas()
+    want = jobs.book_events(spark, root).toPandas()
+    assert len(want) > 20 and set(want["arrival_seq"]) <= {d[0] for d in diffs}
+    assert_frames_equal(got, want[got.columns], ["arrival_seq"])
+
+
 def test_book_log_replay_resumes_without_repeats(spark, small, tmp_path):
     root = str(tmp_path / "tables")
     _split(f"{small}/book_log.parquet", f"{root}/book_log.parquet", "log_offset", 3, first=1)
