@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from bookdepth.llm.common import read, sliced, whole_text
 
 
+@lru_cache(maxsize=1)
 def load(tokenizer: str):
+    """The tokenizer, loaded once per Python process: the memory of dropped ones does not all come back."""
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(tokenizer)
     model.no_truncation()
