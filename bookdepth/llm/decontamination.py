@@ -4,7 +4,8 @@ The items form a BM25 inverted index whose postings lie in blocks of items. Ever
 document is a query. The sum of each term's largest impact in a block bounds the score of all items
 in it, so only blocks whose bound reaches the threshold are scored (block-max WAND). Every item that
 scores above the threshold is then verified by its word sequences: the passage must hold most of the
-question and of the answer.
+question and of the answer. Words are runs of letters and digits, so the symbols around them do not
+matter; the few items without any word are looked up as they are.
 """
 
 from __future__ import annotations
@@ -42,9 +43,18 @@ class Index:
     longest: int
 
 
+def word_lists(texts: pa.Array) -> pa.ListArray:
+    """Lower-case words of each text, and empty strings at its ends."""
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " "))
+
+
+def item_words(text: str) -> list[str]:
+    return [w for w in word_lists(pa.array([text], pa.string()))[0].as_py() if w]
+
+
 def build_index(rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> Index:
-    texts = [(i, t.lower()) for i, t in rows if t and t.split()]
-    counts = [Counter(t.split()) for _, t in texts]
+    """Index of the items in ``rows``, all of which have words."""
+    counts = [Counter(item_words(t)) for _, t in rows]
     sizes = np.array([sum(c.values()) for c in counts])
     held = Counter(w for c in counts for w in c)
     terms = sorted(held)
@@ -57,7 +67,7 @@ def build_index(rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -
         found += [(at[w], item, x / total) for w, x in impact.items()]
     found.sort()
     term, items, impacts = (np.array(x) for x in zip(*found))
-    bounds = np.zeros((len(terms), -(-len(texts) // BLOCK)))
+    bounds = np.zeros((len(terms), -(-len(rows) // BLOCK)))
     np.maximum.at(bounds, (term, items // BLOCK), impacts)
     blocks = []
     for block in range(bounds.shape[1]):
@@ -67,11 +77,12 @@ def build_index(rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -
         table[at_row, items[own] % BLOCK] = impacts[own]
         blocks.append((held_terms, table))
     questions, answers = [], []
-    for _, text in texts:  # the last sentence is the answer; a single sentence is both
+    for _, text in rows:  # the last sentence is the answer; a single sentence is both
         cut = [m.end() for m in re.finditer(r"[.?!:]\s+(?=\S)", text)]
-        questions.append(text[:cut[-1]].split() if cut else text.split())
-        answers.append(text[cut[-1]:].split() if cut else text.split())
-    return Index([i for i, _ in texts], questions, answers, pa.array(terms), blocks, bounds, int(sizes.max()))
+        parts = [item_words(text[:cut[-1]]), item_words(text[cut[-1]:])] if cut else [[]]
+        questions.append(parts[0] if all(parts) else item_words(text))
+        answers.append(parts[-1] if all(parts) else item_words(text))
+    return Index([i for i, _ in rows], questions, answers, pa.array(terms), blocks, bounds, int(sizes.max()))
 
 
 def share_held(part: list[str], passage: set[tuple[str, ...]], words: set[str]) -> float:
@@ -84,7 +95,7 @@ def share_held(part: list[str], passage: set[tuple[str, ...]], words: set[str])
 
 def search(index: Index, batch: pa.RecordBatch, threshold: float, overlap: float) -> Iterator[tuple]:
     """(row, item, score, question share, answer share) for the documents of one batch."""
-    split = pc.ascii_split_whitespace(pc.utf8_lower(batch.column("text")))
+    split = word_lists(batch.column("text"))
     row, words = pc.list_parent_indices(split).to_numpy().astype(np.int64), pc.list_flatten(split)
     term = pc.fill_null(pc.index_in(words, index.terms), -1).to_numpy()
     first = np.searchsorted(row, np.arange(batch.num_rows))
@@ -127,24 +138,33 @@ def search(index: Index, batch: pa.RecordBatch, threshold: float, overlap: float
         yield doc, index.ids[item], *found
 
 
+def search_symbols(items: list[tuple[int, str]], batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The same for items without words, which must stand between white space."""
+    for item, text in items:
+        pattern = r"(?:^|[\s\pZ])" + r"[\s\pZ]+".join(map(re.escape, text.split())) + r"(?:[\s\pZ]|$)"
+        for doc in np.flatnonzero(pc.match_substring_regex(batch.column("text"), pattern).to_numpy(zero_copy_only=False)):
+            yield int(doc), item, 1.0, 1.0, 1.0
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.6, block: int = 1_000) -> DataFrame:
     """Pairs of document and benchmark item it holds: doc_id, item_id, score, question_held, answer_held.
 
-    Case and white space do not matter. The benchmark is indexed ``block`` items at a time, which
+    Case, white space and the symbols around words do not matter. The benchmark is indexed ``block`` items at a time, which
     bounds what a task holds; each block is searched by all documents. Null and empty texts match
     nothing; repeated rows are found each; other columns are dropped.
     """
     spark, schema = docs.sparkSession, "doc_id long, item_id long, score double, question_held double, answer_held double"
-    items = [(r[0], r[1]) for r in benchmark.select("item_id", "text").where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator()]
+    items = [(r[0], r[1]) for r in benchmark.select("item_id", "text").where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator() if r[1].split()]
     found = spark.createDataFrame([], schema)
     for k in range(0, len(items), block):
-        if not any(text.split() for _, text in items[k:k + block]):
-            continue
-        shared = spark.sparkContext.broadcast(build_index(items[k:k + block]))
+        some = [x for x in items[k:k + block] if item_words(x[1])]
+        symbols = [x for x in items[k:k + block] if not item_words(x[1])]
+        shared = spark.sparkContext.broadcast((build_index(some) if some else None, symbols))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in sliced(batches):
-                hits = list(search(shared.value, batch, threshold, overlap))
+                index, symbols = shared.value
+                hits = [*(search(index, batch, threshold, overlap) if index else ()), *search_symbols(symbols, batch)]
                 if hits:
                     row, *rest = zip(*hits)
                     yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(rest[0], pa.int64()),
