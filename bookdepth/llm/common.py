@@ -40,17 +40,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def labelled_sample(labels: DataFrame, limit: int, seed: int = 0) -> DataFrame:
-    """At most ``limit`` labelled documents, always the same ones: doc_id, trusted, held_out.
+def labelled(labels: DataFrame) -> DataFrame:
+    """doc_id and trusted of every labelled document.
 
-    ``trusted`` marks good documents without toxic language; a fifth is held out to set thresholds.
-    Repeated labels of a document count once; conflicting ones make it not trusted.
+    ``trusted`` marks good documents without toxic language. Repeated labels of a document count once;
+    conflicting ones make it not trusted.
     """
-    at = F.xxhash64(F.col("doc_id"), F.lit(seed))
     trusted = (F.coalesce(F.col("quality"), F.lit(0)) == 1) & (F.coalesce(F.col("toxic"), F.lit(0)) == 0)
     return (labels.where("doc_id IS NOT NULL").select("doc_id", trusted.alias("trusted"))
-            .groupBy("doc_id").agg(F.min("trusted").alias("trusted"))
-            .orderBy(at, "doc_id").limit(limit)
+            .groupBy("doc_id").agg(F.min("trusted").alias("trusted")))
+
+
+def labelled_sample(labels: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """At most ``limit`` labelled documents, always the same ones: doc_id, trusted, held_out.
+
+    A fifth is held out to set thresholds.
+    """
+    return (labelled(labels).orderBy(F.xxhash64(F.col("doc_id"), F.lit(seed)), "doc_id").limit(limit)
             .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)) == 0))
 
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import labelled_sample, read, sliced, text_parts, whole_text
+from bookdepth.llm.common import labelled, read, sliced, stored, text_parts, whole_text
 
 BITS = 18  # of a word's number; 0 stands before the first word
 PAIRS = 1 << 20
@@ -97,16 +97,16 @@ def loss_difference(pair: np.ndarray, n: np.ndarray, n_target: np.ndarray, count
     return losses[1] - losses[0]
 
 
-def score(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, n_words and loss_difference (per word) of every document.
 
-    At most ``max_labels`` labelled documents make the target; without trusted text every difference
+    All trusted labelled documents make the target; without trusted text every difference
     is 0. A null or empty text has no words and scores 0. Rows that share a doc_id are parts of one
     document; other columns are dropped.
     """
-    sample = labelled_sample(labels, max_labels).where("trusted").select("doc_id", F.lit(True).alias("in_target"))
-    marked = (docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id", "left")
-              .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
+    trusted = labelled(labels).where("trusted").select("doc_id", F.lit(True).alias("in_target"))
+    marked = stored(docs.select("doc_id", whole_text().alias("text")).join(trusted, "doc_id", "left")
+                    .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")), "marked")
     counts, parts = count_words(marked), text_parts(docs)
     trained = bool(counts[1].any())
     shared = docs.sparkSession.sparkContext.broadcast(counts)
