@@ -1,18 +1,21 @@
 """Language-model scores: the difference of two cross-entropies.
 
-A target model (trusted text) and a background model (the whole corpus) are bigram models over one
-vocabulary of hashed words, with the same smoothing and the background's counts scaled to the target's
-size. A document's score is the mean over its words of the target's loss minus the background's: the
-lower, the more it reads like trusted text.
-
-Word pairs are dealt out by pair, so one task sees all of a pair's occurrences, counts them for both
-models, and adds the loss difference to its documents. Counts of single words, and of pairs so frequent
-that one task should not gather them, are kept in arrays of fixed size.
+A target model (trusted text) and a background model (the whole corpus) are bigram models over all
+words of the corpus, with the same smoothing and the background's counts scaled to the target's size.
+A document's score is the mean over its words of the target's loss minus the background's: the lower,
+the more it reads like trusted text.
+
+Words and word pairs are known by 64-bit hashes. The loss of a pair is one term of the pair and its
+word, and one of the word before alone. So words are dealt out by word: one task sees all occurrences
+of a word and of the pairs it ends, counts them, and adds both terms to their documents. Words too
+frequent for one task, at most a fixed number, are counted beforehand and dealt out by pair instead;
+pairs that are too frequent themselves are scored where they are read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,45 +26,39 @@ from pyspark.sql import functions as F
 
 from bookdepth.llm.common import labelled, read, sliced, stored, text_parts, whole_text
 
-BITS = 18  # of a word's number; 0 stands before the first word
-PAIRS = 1 << 20
+START = 0  # stands before the first word
+BITS = 20  # of a hash, in the table that tells which words and pairs may be frequent
 SLICE = 1 << 12
-ODD = 0x9E3779B97F4A7C15 & ((1 << 2 * BITS) - 1) | 1
-BACK = pow(ODD, -1, 1 << 2 * BITS)
-MASK = np.uint64((1 << 2 * BITS) - 1)
+LAST = np.uint64(1)  # lowest bit of a dealt pair: no word follows
 
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number of the word before and number of the word, for every word of the texts."""
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, hash of the word, hash of it with the word before, and whether it is the row's last, for every word."""
     split = pc.ascii_split_whitespace(pc.utf8_lower(texts))
     row, found = pc.list_parent_indices(split).to_numpy().astype(np.int64), pc.list_flatten(split)
     full = pc.not_equal(found, "").to_numpy(zero_copy_only=False)
     coded, row = found.filter(pa.array(full)).dictionary_encode(), row[full]
     if not len(row):
-        return row, np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return row, np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, bool)
     names = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)
-    word = (1 + names % np.uint64((1 << BITS) - 1))[coded.indices.to_numpy()]
-    before = np.where(np.r_[True, row[1:] != row[:-1]], np.uint64(0), np.r_[np.uint64(0), word[:-1]])
-    return row, before, word
+    word, new = names[coded.indices.to_numpy()], row[1:] != row[:-1]
+    before = np.where(np.r_[True, new], np.uint64(START), np.r_[np.uint64(0), word[:-1]])
+    pair = before * np.uint64(0x9E3779B97F4A7C15) + word
+    pair = (pair ^ pair >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return row, word, (pair ^ pair >> np.uint64(32)) & ~LAST, np.r_[new, True]
 
 
-def scrambled(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """A one-to-one number of the pair whose high bits are evenly spread."""
-    return ((before << np.uint64(BITS) | word) * np.uint64(ODD)) & MASK
+def bucket(key: np.ndarray) -> np.ndarray:
+    return (key >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """Two rows (corpus, target) of word counts followed by hashed pair counts, over every document."""
-    width = (1 << BITS) + PAIRS
-
+def bucket_sizes(docs: DataFrame) -> np.ndarray:
+    """How many words and pairs fall into each bucket: no less than any single one of them occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, width), np.int64)
+        total = np.zeros(1 << BITS, np.int64)
         for batch in sliced(batches):
-            row, before, word = word_pairs(batch.column("text"))
-            pair = (scrambled(before, word) >> np.uint64(2 * BITS - 20)).astype(np.int64) + (1 << BITS)
-            chosen = batch.column("in_target").to_numpy(zero_copy_only=False)[row]
-            for k, some in enumerate((slice(None), chosen)):
-                total[k] += np.bincount(word[some].astype(np.int64), minlength=width) + np.bincount(pair[some], minlength=width)
+            _, word, pair, _ = word_pairs(batch.column("text"))
+            total += np.bincount(bucket(word), minlength=1 << BITS) + np.bincount(bucket(pair), minlength=1 << BITS)
         for k, part in enumerate(total.reshape(-1, SLICE)):
             if part.any():
                 yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part], pa.list_(pa.int64()))], ["slice", "n"])
@@ -69,84 +66,150 @@ def count_words(docs: DataFrame) -> np.ndarray:
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"slice": frame.slice[:1], "n": [np.sum(frame.n.to_list(), axis=0)]})
 
-    total = np.zeros((2 * width // SLICE, SLICE), np.int64)
-    for row in (docs.select("text", "in_target").mapInArrow(count, "slice int, n array<long>")
+    total = np.zeros(((1 << BITS) // SLICE, SLICE), np.int64)
+    for row in (docs.select("text").mapInArrow(count, "slice int, n array<long>")
                 .groupBy("slice").applyInPandas(add, "slice int, n array<long>").toLocalIterator()):
         total[row.slice] = row.n
-    return total.reshape(2, width)
+    return total.ravel()
 
 
-def loss_difference(pair: np.ndarray, n: np.ndarray, n_target: np.ndarray, counts: np.ndarray, own: np.ndarray,
-                    weight: float = 50.0) -> np.ndarray:
-    """Target loss minus background loss of each scrambled pair, seen ``n`` and ``n_target`` times.
+@dataclass
+class Counts:
+    """Exact counts in corpus and target: of all words together, and of each frequent word or pair."""
 
-    An occurrence never vouches for itself: it is taken off the background's counts, and off the
-    target's where ``own`` is 1, which marks documents of the target.
-    """
-    plain = (pair * np.uint64(BACK)) & MASK
-    before, word = (plain >> np.uint64(BITS)).astype(np.int64), (plain & np.uint64((1 << BITS) - 1)).astype(np.int64)
-    words = counts[:, :1 << BITS]
-    totals = words.sum(axis=1)
-    scale = totals[1] / totals[0]
-    losses = []
-    for seen, single, factor, less in ((n, words[0], scale, 1), (n_target, words[1], 1.0, own)):
-        seen = (seen - less) * factor
-        alone = (np.maximum(single[word] - less, 0) * factor + 0.5) / (totals[1] + 0.5 * len(single))
-        context = np.where(before > 0, np.maximum(single[before] - less, 0) * factor, 0)
-        losses.append(-np.log((seen + weight * alone) / (np.maximum(context, seen) + weight)))
-    return losses[1] - losses[0]
-
-
-def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    distinct: int
+    total: tuple[int, int]
+    start: tuple[int, int]
+    words: np.ndarray  # rows: hash, count, count in the target; by hash
+    pairs: np.ndarray
+
+    def pair_term(self, pair: tuple, word: tuple, own: np.ndarray, weight: float = 50.0) -> np.ndarray:
+        """Target loss minus background loss, without the part of the word before.
+
+        ``pair`` and ``word`` are counts in corpus and target. An occurrence never vouches for itself:
+        it is taken off the background's counts, and off the target's where ``own`` is 1, which marks
+        documents of the target.
+        """
+        logs = []
+        for seen, single, factor, less in ((pair[0], word[0], self.total[1] / self.total[0], 1), (pair[1], word[1], 1.0, own)):
+            alone = ((single - less) * factor + 0.5) / (self.total[1] + 0.5 * self.distinct)
+            logs.append(np.log((seen - less) * factor + weight * alone))
+        return logs[0] - logs[1]
+
+    def before_term(self, word: tuple, own: np.ndarray, weight: float = 50.0) -> np.ndarray:
+        """The part of a word that another one follows."""
+        return np.log(word[1] - own + weight) - np.log((word[0] - 1) * (self.total[1] / self.total[0]) + weight)
+
+
+def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each key is in the table, and its two counts or 0."""
+    if not table.shape[1]:
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(table[0], keys), table.shape[1] - 1)
+    known = table[0][at] == keys
+    return known, *(np.where(known, n[at], np.uint64(0)).astype(np.int64) for n in table[1:])
+
+
+def count_frequent(docs: DataFrame, least: int) -> Counts:
+    """Exact counts; a word or pair is frequent above ``least`` occurrences and 1/16384 of all words."""
+    sizes = bucket_sizes(docs)
+    frequent = max(least, int(sizes.sum()) >> 15)
+    crowded = docs.sparkSession.sparkContext.broadcast(sizes > frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            target = batch.column("in_target").to_numpy(zero_copy_only=False).astype(bool)
+            row, word, pair, last = word_pairs(batch.column("text"))
+            some = crowded.value[bucket(pair)]
+            for kind, keys, of in (("start", np.full(last.sum(), START, np.uint64), row[last]), ("word", word, row), ("pair", pair[some], row[some])):
+                found, at = np.unique(keys, return_inverse=True)
+                n, n_target = np.bincount(at, minlength=len(found)), np.bincount(at[target[of]], minlength=len(found))
+                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(n), pa.array(n_target)],
+                                                 ["kind", "key", "n", "n_target"])
+
+    counted = (docs.select("text", "in_target").mapInArrow(count, "kind string, key long, n long, n_target long")
+               .groupBy("kind", "key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
+    listed = F.collect_list(F.when(F.col("n") > frequent, F.struct("key", "n", "n_target")))
+    found = {r.kind: r for r in counted.groupBy("kind").agg(F.count("*").alias("distinct"), F.sum("n").alias("n"), F.sum("n_target").alias("n_target"),
+                                                           listed.alias("frequent")).collect()}
+
+    def table(kind: str) -> np.ndarray:
+        rows = np.array(found[kind].frequent if kind in found else [], np.int64).reshape(-1, 3).T.astype(np.uint64)
+        return rows[:, np.argsort(rows[0])]
+
+    both = lambda kind: (found[kind].n, found[kind].n_target) if kind in found else (0, 0)
+    return Counts(found["word"].distinct if found else 0, both("word"), both("start"), table("word"), table("pair"))
+
+
+def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
     """doc_id, n_words and loss_difference (per word) of every document.
 
     All trusted labelled documents make the target; without trusted text every difference
     is 0. A null or empty text has no words and scores 0. Rows that share a doc_id are parts of one
-    document; other columns are dropped.
+    document; other columns are dropped. Words that occur up to ``least`` times never count as
+    frequent, which only decides where they are counted.
     """
     trusted = labelled(labels).where("trusted").select("doc_id", F.lit(True).alias("in_target"))
     marked = stored(docs.select("doc_id", whole_text().alias("text")).join(trusted, "doc_id", "left")
                     .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")), "marked")
-    counts, parts = count_words(marked), text_parts(docs)
-    trained = bool(counts[1].any())
+    counts, parts = count_frequent(marked, least), text_parts(docs, 8)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
-    frequent = max(1000, int(counts[0, :1 << BITS].sum()) >> 14)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "in_target", "docs", "pairs", "losses"]
+        names = ["part", "in_target", "docs", "words", "runs", "pairs", "losses"]
+        longs = pa.list_(pa.int64())
         for batch in sliced(batches):
-            row, before, word = word_pairs(batch.column("text"))
-            ids, target = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("in_target").to_numpy(zero_copy_only=False)
-            pair = scrambled(before, word)
-            seen = shared.value[:, (1 << BITS):][:, (pair >> np.uint64(2 * BITS - 20)).astype(np.int64)]
-            often = seen[0] > frequent
-            loss = np.bincount(row[often], loss_difference(pair[often], seen[0][often], seen[1][often], shared.value, target[row[often]].astype(np.int64)), batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([False]), pa.array([ids]), pa.array([[]], pa.list_(pa.int64())),
-                                              pa.array([loss.astype(np.float64)], pa.list_(pa.float64()))], names)
-            row, pair = row[~often], pair[~often]
-            part = (pair * np.uint64(parts) >> np.uint64(2 * BITS)).astype(np.int64) * 2 + target[row]
-            order = np.argsort(part, kind="stable")
-            edges = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0]) if len(order) else []
-            for group in np.split(order, edges[1:]) if len(order) else []:
-                yield pa.RecordBatch.from_arrays([pa.array([part[group[0]] // 2], pa.int32()), pa.array([bool(part[group[0]] % 2)]), pa.array([ids[row[group]]]),
-                                                  pa.array([pair[group].astype(np.int64)]), pa.array([[]], pa.list_(pa.float64()))], names)
+            row, word, pair, last = word_pairs(batch.column("text"))
+            if not len(row):
+                continue
+            ids, target = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("in_target").to_numpy(zero_copy_only=False).astype(np.int64)
+            model, own = shared.value, target[row]
+            known, *single = look_up(model.words, word)
+            often, *both = look_up(model.pairs, pair)
+            follows = known & ~last
+            loss = np.bincount(row[last], model.before_term(model.start, own[last]), batch.num_rows)
+            loss += np.bincount(row[follows], model.before_term([n[follows] for n in single], own[follows]), batch.num_rows)
+            loss += np.bincount(row[often], model.pair_term([n[often] for n in both], [n[often] for n in single], own[often]), batch.num_rows)
+            some = int(word[0] >> np.uint64(32)) * parts >> 32  # any part will do
+            yield pa.RecordBatch.from_arrays([pa.array([some], pa.int32()), pa.array([False]), pa.array([ids]), *(pa.array([[]], k) for k in (longs, pa.list_(pa.int32()), longs)),
+                                              pa.array([loss], pa.list_(pa.float64()))], names)
+            row, word, pair, last, known = (x[~often] for x in (row, word, pair, last, known))
+            part = (np.where(known, pair, word) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            part = part.astype(np.int64) * 2 + target[row]
+            order = np.lexsort((word, part))
+            row, word, pair, part = row[order], word[order], (pair | last)[order], part[order]
+            edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
+            for a, b in zip(edges, [*edges[1:], len(part)]):
+                runs = np.flatnonzero(np.r_[True, word[a + 1:b] != word[a:b - 1]])
+                yield pa.RecordBatch.from_arrays([pa.array([part[a] // 2], pa.int32()), pa.array([bool(part[a] % 2)]), pa.array([ids[row[a:b]]]),
+                                                  pa.array([word[a:b][runs].view(np.int64)]), pa.array([np.diff(np.r_[runs, b - a]).astype(np.int32)]),
+                                                  pa.array([pair[a:b].view(np.int64)]), pa.array([[]], pa.list_(pa.float64()))], names)
 
     def gather(frame: pd.DataFrame) -> pd.DataFrame:
-        pair = np.concatenate(frame.pairs.to_list()).astype(np.uint64)
-        target = np.repeat(frame.in_target.to_numpy(), frame.pairs.str.len())
-        found, at = np.unique(pair, return_inverse=True)
-        n, n_target = np.bincount(at), np.bincount(at[target], minlength=len(found))
-        loss = np.stack([loss_difference(found, n, np.maximum(n_target, own), shared.value, np.full(len(found), own)) for own in (0, 1)])
+        def counted(keys: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
+            found, at = np.unique(keys, return_inverse=True)
+            return [np.bincount(x, minlength=len(found))[at] for x in (at, at[own == 1])]
+
+        model = shared.value
+        pair = np.concatenate(frame.pairs.to_list()).view(np.uint64)
+        word = np.repeat(np.concatenate(frame.words.to_list()).view(np.uint64), np.concatenate(frame.runs.to_list()))
+        own = np.repeat(frame.in_target.to_numpy().astype(np.int64), frame.pairs.str.len())
+        known, *single = look_up(model.words, word)
+        for n, rare in zip(single, counted(word[~known], own[~known])):
+            n[~known] = rare
+        loss = model.pair_term(counted(pair & ~LAST, own), single, own)
+        follows = ~known & (pair & LAST == 0)
+        loss[follows] += model.before_term([n[follows] for n in single], own[follows])
         doc, where = np.unique(np.concatenate(frame.docs.to_list()), return_inverse=True)
-        return pd.DataFrame({"doc_id": doc, "loss": np.bincount(where, loss[target.astype(np.int64), at])})
+        scored = np.repeat(frame.losses.str.len().to_numpy() > 0, frame.docs.str.len())
+        losses = np.empty(len(where))
+        losses[scored], losses[~scored] = np.concatenate(frame.losses.to_list()), loss
+        return pd.DataFrame({"doc_id": doc, "loss": np.bincount(where, losses)})
 
     sizes = docs.select("doc_id", F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"), F.lit(0.0).alias("loss"))
-    if trained:
-        dealt = marked.mapInArrow(deal, "part int, in_target boolean, docs array<long>, pairs array<long>, losses array<double>")
-        zero = F.lit(0).cast("long")
-        rare = dealt.where("part >= 0").groupBy("part").applyInPandas(gather, "doc_id long, loss double").select("doc_id", zero, "loss")
-        often = dealt.where("part < 0").select(F.inline(F.arrays_zip("docs", "losses"))).select("docs", zero, "losses")
-        sizes = sizes.union(rare).union(often)
+    if counts.total[1]:
+        dealt = marked.mapInArrow(deal, "part int, in_target boolean, docs array<long>, words array<long>, runs array<int>, pairs array<long>, losses array<double>")
+        sizes = sizes.union(dealt.groupBy("part").applyInPandas(gather, "doc_id long, loss double").select("doc_id", F.lit(0).cast("long"), "loss"))
     return (sizes.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("loss").alias("loss"))
             .select("doc_id", "n_words", (F.col("loss") / F.greatest("n_words", F.lit(1))).alias("loss_difference")))
 
