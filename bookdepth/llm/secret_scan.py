@@ -27,6 +27,13 @@ class Rule:
     group: int = 0
 
 
+# A private key reaches to its END line or, where that is missing, to the end of its base64 lines, of
+# which the last may be short. Line ends may be escaped. Possessive repeats keep long texts off the stack.
+KEY_GAP = r"(?:\s|\\[rn])"
+KEY_BODY = (r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+            rf"|(?:{KEY_GAP}*+(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{KEY_GAP}*+[A-Za-z0-9+/]{{16,}}+=*+)*+"
+            rf"(?:{KEY_GAP}++[A-Za-z0-9+/]++(?:=++|(?=[\x20\t]*(?:[\r\n\\]|$))))?)")
+
 BASE = ("assign", "access", "hex")
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
@@ -37,7 +44,7 @@ RULES = (
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("stripe", r"[sr]k_live_[A-Za-z0-9]{20,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + KEY_BODY),
 )
 
 
