@@ -142,7 +142,9 @@ def settle(frame: pd.DataFrame) -> pd.DataFrame:
     """Anchors that copy an earlier one (their strings go), and first ones whose piece has other surroundings."""
     gram, around, doc, place, low, high = (np.concatenate(frame[c].to_list()) for c in ("gram", "around", "docs", "place", "low", "high"))
     order = np.lexsort((place, doc, around, gram))
-    gram, around, doc, place, low, high = (x[order] for x in (gram, around, doc, place, low, high))
+    columns = np.stack([x[order].astype(np.int64) for x in (gram, around, doc, place, low, high)])
+    once = np.r_[True, (columns[:, 1:] != columns[:, :-1]).any(axis=0)]  # a row stored twice is no copy of itself
+    gram, around, doc, place, low, high = columns[:, once]
     new_gram = np.r_[True, gram[1:] != gram[:-1]]
     first = new_gram | np.r_[True, around[1:] != around[:-1]]
     group = np.cumsum(new_gram) - 1
@@ -164,7 +166,7 @@ def compare(frame: pd.DataFrame) -> pd.DataFrame:
 
     for _, items in groupby(numbered(), key=lambda x: x[0]):
         seen: set[int] = set()
-        for (doc, place, low, high, left), right in sorted((value, string) for _, string, value in items):
+        for (doc, place, low, high, left), right in sorted({(value, string) for _, string, value in items}):
             text = left + right
             for start in range(low, high + 1):
                 string = (place - start, text[start - low:start - low + LENGTH])
