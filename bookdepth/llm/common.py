@@ -40,6 +40,45 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def filter_bits(rows: int) -> int:
+    """Bits of a Bloom filter for so many rows: 16 each, but 2^30 (128 MB) at most; beyond, it lets more rows pass."""
+    size = 1 << 15
+    while size < min(1 << 30, 16 * rows):
+        size *= 2
+    return size
+
+
+def places(size: int) -> list[Column]:
+    """The two places of a row's ``hash`` in a Bloom filter."""
+    return [F.pmod("hash", F.lit(size)), F.pmod(F.shiftrightunsigned("hash", 32), F.lit(size))]
+
+
+def bitmaps(places: DataFrame) -> DataFrame:
+    """A Bloom filter with each ``place`` set, as bitmaps of 2^15 bits."""
+    return (places.groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+
+
+def where_set(df: DataFrame, bitmaps: DataFrame, size: int) -> DataFrame:
+    """The rows of ``df`` whose ``hash`` has all its places set. The bitmaps are broadcast: they take ``size`` bits."""
+    for place in places(size):
+        bit = F.bitmap_bit_position(place)
+        byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+        df = (df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("bucket"))
+              .where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).drop("bucket", "bits"))
+    return df
+
+
+def nearly_semi_join(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the rows of ``df`` whose doc_id is in ``ids``, and of a few others.
+
+    It reads ``df`` in place, so that a join behind it shuffles little.
+    """
+    size = filter_bits(ids.count())
+    known = stored(bitmaps(ids.select(F.xxhash64("doc_id").alias("hash")).select(F.explode(F.array(*places(size))).alias("place"))), "bitmaps")
+    return where_set(df.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")), known, size).select("doc_id", "text")
+
+
 def labelled(labels: DataFrame) -> DataFrame:
     """doc_id and trusted of every labelled document.
 

@@ -16,14 +16,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read, sliced, stored, whole_text
+from bookdepth.llm.common import bitmaps, filter_bits, places, read, sliced, stored, where_set, whole_text
 
 FILTERS = "ABCDE"
-PER_TEXT = 16  # counters of the Bloom filter for each text
-MOST = 1 << 30  # counters at most, so that the filter's bits take 128 MB; beyond, more texts are compared in full
 CAPITALS, SYMBOLS = np.zeros(256, bool), np.zeros(256, bool)
 CAPITALS[ord("A"):ord("Z") + 1] = True
 SYMBOLS[list(b"#$%&*|")] = True
@@ -57,29 +55,9 @@ def marked(docs: DataFrame, part: str) -> DataFrame:
             .mapInArrow(run, "doc_id long, part string, hash long, mask int"))
 
 
-def places(size: int) -> list[Column]:
-    """The two counters of a text's hash, among ``size``."""
-    return [F.pmod("hash", F.lit(size)), F.pmod(F.shiftrightunsigned("hash", 32), F.lit(size))]
-
-
 def repeated_counters(hashes: DataFrame, size: int) -> DataFrame:
     """Bitmaps of the counters that two or more texts share: each task counts its own texts, then the counts are merged."""
-    counts = hashes.select(F.explode(F.array_distinct(F.array(*places(size)))).alias("place")).groupBy("place").count().where("count > 1")
-    return (counts.groupBy(F.bitmap_bucket_number("place").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
-
-
-def possible_repeats(df: DataFrame, bitmaps: DataFrame, size: int) -> DataFrame:
-    """The rows of ``df`` (with ``hash``) whose counters are all shared; the others' texts are unique.
-
-    The bitmaps are broadcast: they take ``size`` bits at most.
-    """
-    for place in places(size):
-        bit = F.bitmap_bit_position(place)
-        byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-        df = (df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("bucket"))
-              .where(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).drop("bucket", "bits"))
-    return df
+    return bitmaps(hashes.select(F.explode(F.array_distinct(F.array(*places(size)))).alias("place")).groupBy("place").count().where("count > 1"))
 
 
 def failures(docs: DataFrame, part: str = "source") -> DataFrame:
@@ -89,13 +67,11 @@ def failures(docs: DataFrame, part: str = "source") -> DataFrame:
     one: rows without doc_id are no copies, nor are repeated rows copies of each other.
     """
     known = stored(marked(docs, part), "marked")
-    size = 1 << 15
-    while size < min(MOST, PER_TEXT * known.count()):
-        size *= 2
-    bitmaps = stored(repeated_counters(known, size), "bitmaps")
-    texts = possible_repeats(docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("hash")), bitmaps, size)
+    size = filter_bits(known.count())
+    shared = stored(repeated_counters(known, size), "bitmaps")
+    texts = where_set(docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("hash")), shared, size)
     firsts = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.first("hash").alias("hash")).select("doc_id", "hash")
-    copies = (possible_repeats(known.where("doc_id IS NOT NULL").select("doc_id", "hash"), bitmaps, size).distinct()
+    copies = (where_set(known.where("doc_id IS NOT NULL").select("doc_id", "hash"), shared, size).distinct()
               .join(firsts, ["doc_id", "hash"], "left_anti").withColumn("copy", F.lit(16)))
     return known.join(copies, ["doc_id", "hash"], "left").select("doc_id", "part", (F.col("mask") + F.coalesce("copy", F.lit(0))).alias("mask"))
 

@@ -5,9 +5,10 @@ of this order, their prefixes. Where the prefix holds common shingles, many unli
 meet; there the prefix is made longer by as many shingles as the estimated cost suggests, and as many
 more shared ones are required before a pair is verified exactly.
 
-Copies are joined as one document. Candidates are verified in two passes: first each document against
-the smallest of every prefix shingle's documents, which already connects most groups of near copies;
-then only pairs whose documents are still apart, so a large group never yields all its pairs.
+Copies are joined as one document. Each document is first compared with the one it most often meets as the
+smallest of a prefix shingle's documents, its home, and with the others of the same home. This connects nearly all
+groups of near copies without listing their pairs. Only pairs that are still apart afterwards are
+listed, counted by shared prefix shingles, and verified.
 """
 
 from __future__ import annotations
@@ -17,46 +18,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdepth.llm.common import read, sliced, stored, whole_text
+from bookdepth.llm.linking import components, link_groups, set_signature, shingles, verified, with_hubs
 
 WORDS = 5
 SIMILAR = 75  # per cent of the union that the intersection must reach
 SLICE = 1 << 12
 SLICES = 1 << 8
-BASE = np.uint64(0x9E3779B97F4A7C15)
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(29))
-
-
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and 64-bit hashes of the distinct shingles of every text, sorted by row and hash."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    row, found = pc.list_parent_indices(split).to_numpy().astype(np.int64), pc.list_flatten(split)
-    full = pc.not_equal(found, "").to_numpy(zero_copy_only=False)
-    coded, row = found.filter(pa.array(full)).dictionary_encode(), row[full]
-    if not len(row):
-        return row, np.empty(0, np.uint64)
-    word = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)[coded.indices.to_numpy()]
-    n = np.bincount(row, minlength=len(texts))[row]  # words of the text that each word is in
-    word, ahead = np.r_[word, np.zeros(WORDS, np.uint64)], np.r_[row, np.full(WORDS, -1)]
-    total = np.zeros(len(row), np.uint64)
-    for k in range(WORDS):  # a shorter text is one shingle: its words, then none
-        total = total * BASE + np.where(ahead[k:k + len(row)] == row, word[k:k + len(row)] | np.uint64(1), np.uint64(0))
-    last = ahead[WORDS - 1:WORDS - 1 + len(row)] == row
-    first = np.r_[True, row[1:] != row[:-1]]
-    keep = last | (first & (n < WORDS))
-    row, total = row[keep], mixed(total[keep])
-    order = np.lexsort((total, row))
-    row, total = row[order], total[order]
-    new = np.r_[True, (row[1:] != row[:-1]) | (total[1:] != total[:-1])]
-    return row[new], total[new]
 
 
 def frequency_sketch(docs: DataFrame) -> np.ndarray:
@@ -64,7 +35,7 @@ def frequency_sketch(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLICE * SLICES, np.int64)
         for batch in sliced(batches):
-            total += np.bincount((shingles(batch.column("text"))[1] >> np.uint64(44)).astype(np.int64), minlength=len(total))
+            total += np.bincount((shingles(batch.column("text"), WORDS)[1] >> np.uint64(44)).astype(np.int64), minlength=len(total))
         for k, part in enumerate(total.reshape(SLICES, SLICE)):
             if part.any():
                 yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part], pa.list_(pa.int64()))], ["slice", "n"])
@@ -85,7 +56,7 @@ def prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            row, shingle = shingles(batch.column("text"))
+            row, shingle = shingles(batch.column("text"), WORDS)
             n = np.bincount(row, minlength=batch.num_rows)
             held = shared.value[(shingle >> np.uint64(44)).astype(np.int64)]
             order = np.lexsort((shingle, held, row))
@@ -97,12 +68,9 @@ def prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
             match = 1 + np.minimum(costly, np.maximum(least - 1, 0))
             taken = rank < (n - least + match)[row]
             sizes = np.bincount(row[taken], minlength=batch.num_rows)
-            sums = [np.zeros(batch.num_rows, np.uint64) for _ in range(2)]
-            for k, total in enumerate(sums):
-                np.add.at(total, row, mixed(shingle ^ np.uint64(k + 1)))
             offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums),
+                [batch.column("doc_id"), *set_signature(row, shingle, batch.num_rows),
                  pa.array(match.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(shingle[taken].view(np.int64)))],
                 ["doc_id", "n_shingles", "sum_a", "sum_b", "match", "prefix"])
 
@@ -110,43 +78,13 @@ def prefixes(docs: DataFrame, sketch: np.ndarray) -> DataFrame:
         run, "doc_id long, n_shingles long, sum_a long, sum_b long, match int, prefix array<long>")
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            row, shingle = shingles(batch.column("text"))
-            offsets = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingle.view(np.int64)))],
-                                             ["doc_id", "shingles"])
-
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, "doc_id long, shingles array<long>")
-
-
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough."""
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(shingle_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "sets")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return stored(both.where(100 * shared >= SIMILAR * (F.size("x") + F.size("y") - shared)).select("a", "b"), "links")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """member and its component's smallest id, for all linked documents (alternating star contraction)."""
-    edges, before = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a")
-        edges = stored(small.select("a", F.col("low").alias("b")).union(small.select(F.col("b").alias("a"), F.col("low").alias("b")))
-                       .where("a > b").distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("member"), F.col("b").alias("component"))
-        before = now
+def least_shared(x: str, y: str) -> Column:
+    """How many prefix shingles two similar documents share at least.
+
+    Of all that they must have in common, only so many can lie behind the prefix that ends first.
+    """
+    n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    return F.ceil(SIMILAR * (n + m) / (100 + SIMILAR) - 1e-6) - F.greatest(n - F.col(f"{x}.length"), m - F.col(f"{y}.length"))
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -154,33 +92,43 @@ def group(docs: DataFrame) -> DataFrame:
 
     A text with fewer than five words is one shingle. Without words, or null, it has none and is
     linked with nothing. doc_id identifies a document: of rows that share one, the text with the
-    smallest signature counts. Other columns are dropped.
+    smallest signature counts. Very long texts are read whole. Other columns are dropped.
     """
     known = stored(prefixes(docs, frequency_sketch(docs)), "prefixes")
-    copies = known.where("n_shingles > 0").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first"))
-    copies = stored(copies, "copies")
-    firsts = known.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    rows = firsts.select("doc_id", "n_shingles", "match", F.explode("prefix").alias("shingle"))
-    hubs = (rows.groupBy("shingle").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"), F.count("*").alias("n")).where("n > 1"))
-    met = stored(rows.join(hubs, "shingle").drop("n"), "met")
-    alike = lambda x, y: (100 * x >= SIMILAR * y) & (100 * y >= SIMILAR * x)
-    to_hub = (met.where((F.col("doc_id") > F.col("hub.doc_id")) & alike(F.col("n_shingles"), F.col("hub.n_shingles")))
-              .select(F.col("hub.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = verified(to_hub, docs)
-    placed = met.join(components(links).withColumnRenamed("member", "doc_id"), "doc_id", "left").select(
-        "shingle", "doc_id", "n_shingles", "match", F.coalesce("component", "doc_id").alias("component"))
-    apart = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stored(placed.join(apart, "shingle", "left_semi"), "apart")
-    x, y = placed.alias("x"), placed.alias("y")
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.doc_id") < F.col("y.doc_id"))
-                   & (F.col("x.component") != F.col("y.component")) & alike(F.col("x.n_shingles"), F.col("y.n_shingles")))
-            .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-            .agg(F.count("*").alias("n"), F.min(F.least("x.match", "y.match")).alias("match")).where("n >= match").select("a", "b")
-            .join(to_hub, ["a", "b"], "left_anti"))
-    placed = components(links.union(verified(rest, docs)))
-    return (known.select("doc_id", "n_shingles", "sum_a", "sum_b").groupBy("doc_id").agg(F.min(F.struct("n_shingles", "sum_a", "sum_b")).alias("s"))
-            .select("doc_id", "s.*").join(copies, ["n_shingles", "sum_a", "sum_b"], "left")
-            .join(placed, F.col("first") == F.col("member"), "left")
+    own = known.groupBy("doc_id").agg(F.min(F.struct("n_shingles", "sum_a", "sum_b")).alias("s")).select("doc_id", "s.*")
+    copies = stored(own.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first")), "copies")
+    firsts = known.join(copies.withColumnRenamed("first", "doc_id"), ["doc_id", "n_shingles", "sum_a", "sum_b"], "left_semi")
+    rows = firsts.select("doc_id", "sum_a", "n_shingles", "match", F.size("prefix").alias("length"), F.explode("prefix").alias("bucket"))
+    met = stored(with_hubs(rows), "met")
+
+    # Each document is compared with the hub that it meets most often, its home, and with the documents of the same home.
+    # Near copies meet over much of their prefixes; documents that merely share a passage do without a home, unless
+    # it is that of a larger group, whose pairs would be many.
+    hubs = (met.where("doc_id > hub").groupBy("doc_id", "sum_a", "match", "length", "hub", "hub_sum").count()
+            .where("count >= match").withColumn("near", F.expr("4 * count >= length")))
+    large = hubs.where("near").groupBy("hub").agg(F.count("*").alias("members")).where("members >= 8")
+    hubs = hubs.join(large, "hub", "left").where("near OR members IS NOT NULL")
+    homes = stored(hubs.groupBy("doc_id", "sum_a").agg(F.max(F.struct("count", -F.col("hub"), "hub", "hub_sum")).alias("best"))
+                   .select("doc_id", "sum_a", "best.hub", "best.hub_sum"), "homes")
+    links = link_groups(homes, docs, WORDS, SIMILAR).select(F.col("component").alias("a"), F.col("member").alias("b"))
+
+    # What is still apart and of different homes: first the other hubs, then all pairs with enough prefix shingles in common.
+    home = homes.select("doc_id", F.col("hub").alias("home"))
+    for with_hub in (True, False):
+        place = components(links).withColumnRenamed("member", "doc_id")
+        placed = (met.join(place, "doc_id", "left").join(home, "doc_id", "left")
+                  .withColumns({"component": F.coalesce("component", "doc_id"), "home": F.coalesce("home", "doc_id")}))
+        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+        placed = stored(placed.join(apart, "bucket", "left_semi"), "apart")
+        x, y = (placed.where("doc_id = hub") if with_hub else placed).alias("x"), placed.alias("y")
+        n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+        pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+                        & (F.col("x.home") != F.col("y.home")) & (F.col("x.doc_id") != F.col("y.home")) & (100 * n >= SIMILAR * m) & (100 * m >= SIMILAR * n))
+                 .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+                 .agg(F.count("*").alias("shared"), F.first(least_shared("x", "y")).alias("least"), F.first("x.sum_a").alias("sum_x"), F.first("y.sum_a").alias("sum_y"))
+                 .where("shared >= least").drop("shared", "least"))
+        links = links.union(verified(pairs, docs, WORDS, SIMILAR))
+    return (own.join(copies, ["n_shingles", "sum_a", "sum_b"], "left").join(components(links), F.col("first") == F.col("member"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
