@@ -66,6 +66,12 @@ def read_history(lines: DataFrame, from_hour: str | None = None, to_hour: str |
     return parse_lines(lines)
 
 
+def replace_hours(lines: DataFrame, hours: DataFrame, path: str) -> None:
+    """Write the ``line`` texts of the given hours (both with dt_hour) in place of those hours' folders; others stay as they are."""
+    (lines.join(hours, "dt_hour", "left_semi").repartition("dt_hour").sortWithinPartitions("dt_hour", "line").select("line", "dt_hour")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt_hour").text(path))
+
+
 def complete_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("symbol").isNotNull() & F.col("window_start").isNotNull()
                          & F.col("window_end").isNotNull() & F.col("imbalance").isNotNull()

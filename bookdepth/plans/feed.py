@@ -1,45 +1,59 @@
-"""Jobs over the captured feed: streamed books and alerts, the producer log and the backfill."""
+"""Jobs over the captured feed: streamed books and alerts, and the backfill."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bookdepth.functions.text import utc_hour
 from bookdepth.operators import book as bk
 from bookdepth.operators import imbalance as im
+from bookdepth.operators import sequencing as sq
+from bookdepth.schemas import TABLES
 from bookdepth.session import run_folder
 from bookdepth.sources.tables import read_table, stream_table
-from bookdepth.streaming import books as sb
+from bookdepth.streaming.received import ReceivedFeed
+
+GAPS = T.StructType([
+    T.StructField("session_id", T.LongType()), T.StructField("symbol", T.StringType()),
+    T.StructField("arrival_seq", T.LongType()), T.StructField("event_time", T.LongType()),
+    T.StructField("expected_id", T.LongType()), T.StructField("got_id", T.LongType()),
+    T.StructField("during_warmup", T.BooleanType()),
+])
 
 
-def _run_to_files(stream: DataFrame, out: str, partition_by: list[str] | None = None) -> None:
-    writer = (stream.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", out + "_checkpoint").outputMode("append").trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.start().awaitTermination()
+def published(diffs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The books of ``book_events`` with their session_id."""
+    return bk.book_events_of(sq.sequenced(diffs, snapshots), snapshots)
 
 
-def _streams(spark: SparkSession, root: str, max_files_per_trigger: int | None) -> tuple[DataFrame, DataFrame]:
-    return (stream_table(spark, root, "depth_diffs", max_files_per_trigger),
-            stream_table(spark, root, "depth_snapshots", max_files_per_trigger))
+def over_captured_feed(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None, name: str, schema: T.StructType,
+                       derive: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Read both captured tables as streams and keep the output ``name`` current below ``out``."""
+    feed = ReceivedFeed(spark, out)
+    for table in ("depth_diffs", "depth_snapshots"):
+        feed.receive(stream_table(spark, root, table, max_files_per_trigger), table, lambda batch, table=table: {table: batch})
+    diffs, snapshots = (feed.read(table, TABLES[table]) for table in ("depth_diffs", "depth_snapshots"))
+    feed.derive(diffs, snapshots, lambda d, s: {name: derive(d, s)})
+    feed.finish()
+    return feed.current(name, schema, diffs, snapshots)
 
 
 def stream_book_events(spark: SparkSession, root: str, out: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Books published over the feeds read as streams; equal to the batch rebuild."""
-    out = out or run_folder(spark, "stream_book_events") + "/books"
-    _run_to_files(sb.rebuild_stream(*_streams(spark, root, max_files_per_trigger), "books"), out)
-    return spark.read.schema(sb.BOOKS_OUT).parquet(out)
+    return over_captured_feed(spark, root, out or run_folder(spark, "stream_book_events"), max_files_per_trigger,
+                              "books", bk.BOOK_EVENTS_SCHEMA, published).drop("session_id")
 
 
 def gap_alert_stream(spark: SparkSession, root: str, out: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """One alert per session whose feed skipped update ids, over the feeds read as streams."""
-    out = out or run_folder(spark, "gap_alert_stream") + "/alerts"
-    _run_to_files(sb.rebuild_stream(*_streams(spark, root, max_files_per_trigger), "gaps"), out)
-    return spark.read.schema(sb.GAPS_OUT).parquet(out)
+    """One alert per session whose feed skipped update ids; diffs that were only late withdraw theirs."""
+    return over_captured_feed(spark, root, out or run_folder(spark, "gap_alert_stream"), max_files_per_trigger,
+                              "alerts", GAPS, sq.sequence_gaps)
 
 
 def backfill_imbalance(books: DataFrame) -> DataFrame:

@@ -4,22 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bookdepth.operators import book as bk
 from bookdepth.operators.ordered import rank_within
+from bookdepth.plans.feed import over_captured_feed, published
 from bookdepth.schemas import BOOK_LOG
 from bookdepth.session import run_folder
 from bookdepth.sources import wire
 from bookdepth.sources.tables import read_table, stream_table
-from bookdepth.streaming import books as sb
 
 
-def framed(books: DataFrame, schema_id: int = wire.SCHEMA_ID) -> DataFrame:
+FRAMES = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("arrival_seq", T.LongType()),
+    T.StructField("event_time", T.LongType()), T.StructField("last_update_id", T.LongType()),
+    T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()), T.StructField("session_id", T.LongType()),
+])
+
+
+def framed(books: DataFrame, schema_id: int = wire.SCHEMA_ID, carry: tuple[str, ...] = ()) -> DataFrame:
     """Books with their key (symbol bytes) and wire frame."""
     return books.select("symbol", "arrival_seq", "event_time", "last_update_id",
                         wire.frame_key(F.col("symbol")).alias("key"),
                         wire.frame_value(F.col("symbol"), F.col("event_time"), F.col("last_update_id"),
-                                         F.col("bids"), F.col("asks"), schema_id).alias("value"))
+                                         F.col("bids"), F.col("asks"), schema_id).alias("value"), *carry)
 
 
 def write_log(frames: DataFrame, path: str) -> None:
@@ -42,28 +50,20 @@ def write_book_log(spark: SparkSession, root: str, path: str | None = None) -> D
     return spark.read.parquet(path).select("symbol", "log_position", "key", "value")
 
 
+def published_frames(diffs: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every published book of the sessions as a keyed frame, each symbol's in order."""
+    books = published(diffs, snapshots)
+    return (framed(books, carry=("session_id",)).repartitionByRange("symbol", "arrival_seq").sortWithinPartitions("symbol", "arrival_seq"))
+
+
 def producer_book_log(spark: SparkSession, root: str, path: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The producer as a stream: rebuild books per session, frame them, append them to the log.
+    """The producer over the captured feed read as streams: the log of framed books, keyed by symbol.
 
-    Each micro-batch is written below its batch id inside the symbol
-    partitions, so a replay after a restart replaces its own files; the
-    stateful rebuild resumes from the checkpoint.
+    A session that receives more diffs is published again in place of its earlier frames, so the log holds each book once.
     """
-    path = path or run_folder(spark, "producer_book_log") + "/log"
-    diffs = stream_table(spark, root, "depth_diffs", max_files_per_trigger)
-    snapshots = stream_table(spark, root, "depth_snapshots", max_files_per_trigger)
-    frames = framed(sb.rebuild_stream(diffs, snapshots, "books"))
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id)).repartitionByRange("symbol", "arrival_seq")
-         .sortWithinPartitions("symbol", "arrival_seq")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("symbol", "batch").parquet(path))
-
-    (frames.writeStream.foreachBatch(each).option("checkpointLocation", path + "_checkpoint")
-     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
-    return spark.read.parquet(path).select("symbol", "arrival_seq", "event_time", "last_update_id", "key", "value")
+    return over_captured_feed(spark, root, path or run_folder(spark, "producer_book_log"), max_files_per_trigger,
+                              "log", FRAMES, published_frames).drop("session_id")
 
 
 def read_book_log(spark: SparkSession, root: str, out: str | None = None,

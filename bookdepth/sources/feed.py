@@ -78,15 +78,15 @@ def read_diffs(messages: DataFrame) -> DataFrame:
                     _levels(F.col("j.b")).alias("bids"), _levels(F.col("j.a")).alias("asks")))
 
 
-def read_snapshots(messages: DataFrame) -> DataFrame:
+def read_snapshots(messages: DataFrame, *carry: str) -> DataFrame:
     """Well-formed depth snapshot responses in the ``depth_snapshots`` schema."""
     body = _trimmed(F.col("payload"))
     parsed = (messages.where(F.col("stream").startswith("snapshot:"))
-              .select("session_id", F.substring(F.col("stream"), len("snapshot:") + 1, 1 << 30).alias("symbol"),
+              .select(*carry, "session_id", F.substring(F.col("stream"), len("snapshot:") + 1, 1 << 30).alias("symbol"),
                       F.col("received_at").alias("fetched_at"), body.alias("_body"))
               .withColumn("j", F.from_json("_body", SNAPSHOT_JSON, _OPTIONS)))
     ok = (_one_object(F.col("_body"), (), ("bids", "asks")) & F.col("j").isNotNull() & F.col("j.lastUpdateId").isNotNull()
           & _pairs_ok(F.col("j.bids")) & _pairs_ok(F.col("j.asks")))
     return (parsed.where(ok)
-            .select("session_id", "symbol", "fetched_at", F.col("j.lastUpdateId").alias("last_update_id"),
+            .select(*carry, "session_id", "symbol", "fetched_at", F.col("j.lastUpdateId").alias("last_update_id"),
                     _levels(F.col("j.bids")).alias("bids"), _levels(F.col("j.asks")).alias("asks")))
