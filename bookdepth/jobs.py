@@ -15,8 +15,10 @@ from bookdepth.operators import history as hi
 from bookdepth.operators import serving as sv
 from bookdepth.operators import imbalance as im
 from bookdepth.operators import model as ml
+from bookdepth.operators import monitoring as mo
 from bookdepth.operators import quality as qa
 from bookdepth.operators import sequencing as sq
+from bookdepth.operators import trading as tr
 from bookdepth.session import run_folder
 from bookdepth.sources import feed, wire
 from bookdepth.sources.store import materialize
@@ -363,3 +365,23 @@ def write_history_parquet(spark: SparkSession, root: str, path: str | None = Non
 def imbalance_direction_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of a classifier of the next second's mid move."""
     return ml.imbalance_direction_model(read_table(spark, root, "book_log"))
+
+
+def execution_cost(spark: SparkSession, root: str, amount: float = 5000) -> DataFrame:
+    """What buying or selling for ``amount`` would have cost in every second."""
+    return tr.execution_cost(read_table(spark, root, "book_log"), amount)
+
+
+def imbalance_backtest(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """Trades that follow imbalance beyond ``threshold``."""
+    return tr.imbalance_backtest(read_table(spark, root, "book_log"), threshold)
+
+
+def feed_outages(spark: SparkSession, root: str, min_gap: int = 10_000) -> DataFrame:
+    """Stretches without a fresh book of a symbol."""
+    return mo.feed_outages(*_feed(spark, root), min_gap)
+
+
+def log_health(spark: SparkSession, root: str) -> DataFrame:
+    """Volume, rejects, skew and delays of the published log per partition and minute."""
+    return mo.log_health(read_table(spark, root, "book_frames"))

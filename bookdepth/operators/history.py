@@ -31,7 +31,7 @@ def csv_lines(results: DataFrame) -> DataFrame:
                           csv_line(*[F.col(c) for c in SIX]).alias("line"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, *carry: str) -> DataFrame:
     """Typed pieces of every history line; keeps dt_hour, file_name and line_no.
 
     The line is split at every comma; a missing piece, or one that is not a
@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         history_double(piece(3)).alias("imbalance"),
         history_double(piece(4)).alias("weighted_bids"),
         history_double(piece(5)).alias("weighted_asks"),
-        "dt_hour", *[c for c in ("file_name", "line_no") if c in lines.columns])
+        "dt_hour", *[c for c in ("file_name", "line_no") if c in lines.columns], *carry)
 
 
 def read_history(lines: DataFrame, from_hour: str | None = None, to_hour: str | None = None) -> DataFrame:

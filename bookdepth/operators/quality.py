@@ -111,10 +111,14 @@ def frame_dead_letters(frames: DataFrame, schema_id: int = wire.SCHEMA_ID) -> Da
     return frame_dead_letters_of(wire.decoded_frames(frames, schema_id))
 
 
+def rejection() -> Column:
+    """Why a decoded frame cannot be used; null if it can."""
+    return F.coalesce(F.col("reason"), F.when(~_numbers_valid(), F.lit(BAD_NUMBER)))
+
+
 def frame_dead_letters_of(decoded: DataFrame) -> DataFrame:
     """Quarantine rows of already decoded frames (see ``wire.decoded_frames``)."""
-    reason = F.coalesce(F.col("reason"), F.when(~_numbers_valid(), F.lit(BAD_NUMBER)))
-    return (decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (decoded.withColumn("reason", rejection()).where(F.col("reason").isNotNull())
             .select("log_offset", "reason", "symbol"))
 
 

@@ -171,10 +171,10 @@ def _decoder(schema_id: int):
     return decode
 
 
-def decoded_frames(frames: DataFrame, schema_id: int = SCHEMA_ID) -> DataFrame:
+def decoded_frames(frames: DataFrame, schema_id: int = SCHEMA_ID, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every frame with its decode result: reason (null when decoded) and the record fields."""
-    return (frames.select("log_offset", "log_partition", _decoder(schema_id)(F.col("value")).alias("d"))
-            .select("log_offset", "log_partition", "d.*"))
+    return (frames.select("log_offset", "log_partition", *carry, _decoder(schema_id)(F.col("value")).alias("d"))
+            .select("log_offset", "log_partition", *carry, "d.*"))
 
 
 def decode_books(frames: DataFrame, schema_id: int = SCHEMA_ID) -> DataFrame:
