@@ -5,9 +5,8 @@ of this order, their prefixes. Where the prefix holds common shingles, many unli
 meet; there the prefix is made longer by as many shingles as the estimated cost suggests, and as many
 more shared ones are required before a pair is verified exactly.
 
-Copies are joined as one document. Each document is first compared with the one it most often meets as the
-smallest of a prefix shingle's documents, its home, and with the others of the same home. This connects nearly all
-groups of near copies without listing their pairs. Only pairs that are still apart afterwards are
+Copies are joined as one document. The smallest document with a prefix shingle is its hub. Each document is first
+compared with the hubs that it meets often, and with the others that meet them. This connects nearly all groups of near copies without listing their pairs. Only pairs that are still apart afterwards are
 listed, counted by shared prefix shingles, and verified.
 """
 
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdepth.llm.common import read, sliced, stored, whole_text
+from bookdepth.llm.common import bitmaps, filter_bits, places, read, sliced, stored, where_set, whole_text
 from bookdepth.llm.linking import components, link_groups, set_signature, shingles, verified, with_hubs
 
 WORDS = 5
@@ -97,38 +96,42 @@ def group(docs: DataFrame) -> DataFrame:
     known = stored(prefixes(docs, frequency_sketch(docs)), "prefixes")
     own = known.groupBy("doc_id").agg(F.min(F.struct("n_shingles", "sum_a", "sum_b")).alias("s")).select("doc_id", "s.*")
     copies = stored(own.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first")), "copies")
-    firsts = known.join(copies.withColumnRenamed("first", "doc_id"), ["doc_id", "n_shingles", "sum_a", "sum_b"], "left_semi")
-    rows = firsts.select("doc_id", "sum_a", "n_shingles", "match", F.size("prefix").alias("length"), F.explode("prefix").alias("bucket"))
-    met = stored(with_hubs(rows), "met")
-
-    # Each document is compared with the hub that it meets most often, its home, and with the documents of the same home.
-    # Near copies meet over much of their prefixes; documents that merely share a passage do without a home, unless
-    # it is that of a larger group, whose pairs would be many.
+    firsts = copies.select(F.col("first").alias("doc_id"), "n_shingles", "sum_a", "sum_b")
+
+    # Most shingles stand in one document only. They are told by counts alone, and dropped where the prefixes are read.
+    repeated = stored(known.select(F.explode("prefix").alias("hash")).groupBy("hash").count().where("count > 1").select("hash"), "repeated")
+    size = filter_bits(repeated.count())
+    shared = stored(bitmaps(repeated.select(F.explode(F.array(*places(size))).alias("place"))), "bitmaps")
+    rows = where_set(known.select("doc_id", "n_shingles", "sum_a", "sum_b", "match", F.size("prefix").alias("length"), F.explode("prefix").alias("hash")), shared, size)
+    rows = rows.join(firsts, ["doc_id", "n_shingles", "sum_a", "sum_b"], "left_semi").drop("sum_b").withColumnRenamed("hash", "bucket")
+    met = stored(with_hubs(rows).distinct(), "met")
+
+    # Each document is compared with the hubs that it meets over much of its prefix, as near copies do, and with the
+    # other documents of these hubs. Where a hub has many near copies, all that meet it are compared there.
     hubs = (met.where("doc_id > hub").groupBy("doc_id", "sum_a", "match", "length", "hub", "hub_sum").count()
             .where("count >= match").withColumn("near", F.expr("4 * count >= length")))
     large = hubs.where("near").groupBy("hub").agg(F.count("*").alias("members")).where("members >= 8")
-    hubs = hubs.join(large, "hub", "left").where("near OR members IS NOT NULL")
-    homes = stored(hubs.groupBy("doc_id", "sum_a").agg(F.max(F.struct("count", -F.col("hub"), "hub", "hub_sum")).alias("best"))
-                   .select("doc_id", "sum_a", "best.hub", "best.hub_sum"), "homes")
-    links = link_groups(homes, docs, WORDS, SIMILAR).select(F.col("component").alias("a"), F.col("member").alias("b"))
-
-    # What is still apart and of different homes: first the other hubs, then all pairs with enough prefix shingles in common.
-    home = homes.select("doc_id", F.col("hub").alias("home"))
-    for with_hub in (True, False):
-        place = components(links).withColumnRenamed("member", "doc_id")
-        placed = (met.join(place, "doc_id", "left").join(home, "doc_id", "left")
-                  .withColumns({"component": F.coalesce("component", "doc_id"), "home": F.coalesce("home", "doc_id")}))
-        apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-        placed = stored(placed.join(apart, "bucket", "left_semi"), "apart")
-        x, y = (placed.where("doc_id = hub") if with_hub else placed).alias("x"), placed.alias("y")
-        n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
-        pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
-                        & (F.col("x.home") != F.col("y.home")) & (F.col("x.doc_id") != F.col("y.home")) & (100 * n >= SIMILAR * m) & (100 * m >= SIMILAR * n))
-                 .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-                 .agg(F.count("*").alias("shared"), F.first(least_shared("x", "y")).alias("least"), F.first("x.sum_a").alias("sum_x"), F.first("y.sum_a").alias("sum_y"))
-                 .where("shared >= least").drop("shared", "least"))
-        links = links.union(verified(pairs, docs, WORDS, SIMILAR))
-    return (own.join(copies, ["n_shingles", "sum_a", "sum_b"], "left").join(components(links), F.col("first") == F.col("member"), "left")
+    hubs = stored(hubs.join(large, "hub", "left").where("near OR members IS NOT NULL").select("doc_id", "sum_a", "hub", "hub_sum", "count"), "hubs")
+    links = link_groups(hubs.drop("count"), docs, WORDS, SIMILAR)
+
+    # Of the pairs that are still apart and without a common home, the most frequent hub, those with enough shingles in common are verified.
+    home = hubs.groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("home"))
+    placed = (met.select("doc_id", "sum_a", "n_shingles", "length", "bucket").join(links.withColumnRenamed("member", "doc_id"), "doc_id", "left").join(home, "doc_id", "left")
+              .withColumns({"component": F.coalesce("component", "doc_id"), "home": F.coalesce("home", "doc_id")}))
+    placed = stored(placed, "placed")
+    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    placed = placed.join(apart, "bucket", "left_semi")
+    x, y = placed.alias("x"), placed.alias("y")
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.component") != F.col("y.component"))
+                    & (F.col("x.home") != F.col("y.home")) & (F.col("x.doc_id") != F.col("y.home")) & (100 * n >= SIMILAR * m) & (100 * m >= SIMILAR * n))
+             .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+             .agg(F.count("*").alias("shared"), F.first(least_shared("x", "y")).alias("least"), F.first("x.sum_a").alias("sum_x"), F.first("y.sum_a").alias("sum_y"))
+             .where("shared >= least").drop("shared", "least"))
+    more = verified(pairs, docs, WORDS, SIMILAR)
+    if not more.isEmpty():
+        links = components(links.select(F.col("component").alias("a"), F.col("member").alias("b")).union(more))
+    return (own.join(copies, ["n_shingles", "sum_a", "sum_b"], "left").join(links, F.col("first") == F.col("member"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))
 
 
