@@ -69,5 +69,8 @@ def parse_number_text(text: str | None) -> tuple[bool, float]:
         return False, 0.0
     body = text.strip("".join(chr(c) for c in range(0x21))).rstrip("dDfF")
     if "x" in body or "X" in body:
-        return True, float.fromhex(body)
+        try:
+            return True, float.fromhex(body)
+        except OverflowError:  # beyond the largest double
+            return True, float("-inf" if body.startswith("-") else "inf")
     return True, float(body)

@@ -329,7 +329,7 @@ def crossed_books(books_with_session: DataFrame) -> DataFrame:
     ask = to_double(F.get(F.col("asks"), 0)["price"])
     return (books_with_session.select("arrival_seq", "symbol", "session_id", "event_time",
                                       bid.alias("best_bid"), ask.alias("best_ask"))
-            .where(F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull()
+            .where(F.col("best_bid").isNotNull() & F.col("best_ask").isNotNull() & ~F.isnan("best_bid") & ~F.isnan("best_ask")
                    & (F.col("best_bid") >= F.col("best_ask"))))
 
 

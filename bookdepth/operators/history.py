@@ -166,8 +166,9 @@ def history_table(history: DataFrame) -> DataFrame:
 def write_history_parquet(history: DataFrame, path: str) -> None:
     """Writes the de-duplicated history as Parquet partitioned by dt_hour and symbol.
 
-    Dynamic partition overwrite replaces only the partitions written.
+    Dynamic partition overwrite replaces only the partitions written. The symbol stays in the data as well, since a
+    folder's name cannot tell an empty symbol from none, nor digits from a number.
     """
-    (history_table(history).repartition("dt_hour", "symbol")
+    (history_table(history).withColumn("symbol_folder", F.col("symbol")).repartition("dt_hour", "symbol")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt_hour", "symbol").parquet(path))
+     .partitionBy("dt_hour", "symbol_folder").parquet(path))

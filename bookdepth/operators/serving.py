@@ -50,7 +50,7 @@ def merge_latest(current: DataFrame, new_rendered: DataFrame) -> DataFrame:
     and beats an existing one whose window_end is null or not an integer."""
     both = (current.select("symbol", *FIELDS).withColumn("_new", F.lit(0))
             .unionByName(new_rendered.select("symbol", *FIELDS).withColumn("_new", F.lit(1))))
-    end = F.when(F.col("window_end").rlike(r"^-?[0-9]+$"), F.col("window_end").try_cast("long"))
+    end = F.when(F.col("window_end").rlike(r"^-?[0-9]+\z"), F.col("window_end").try_cast("long"))
     rank = F.struct(F.coalesce(end, F.lit(-(1 << 63))).alias("e"), end.isNotNull().alias("known"),
                     F.col("_new").alias("n"))
     return (both.groupBy("symbol").agg(F.max_by(F.struct(*FIELDS), rank).alias("v"))
@@ -74,7 +74,7 @@ def latest_key_values(latest: DataFrame) -> DataFrame:
 
 def expire_latest(dump: DataFrame, as_of_ms: int, ttl_s: int = 3600) -> DataFrame:
     """Store entries whose integer window_end is newer than ``as_of - ttl``."""
-    end = F.when(F.col("window_end").rlike(r"^-?[0-9]+$"), F.col("window_end").try_cast("long"))
+    end = F.when(F.col("window_end").rlike(r"^-?[0-9]+\z"), F.col("window_end").try_cast("long"))
     return (store_entries(dump).where(end > F.lit(as_of_ms - ttl_s * 1000))
             .select("symbol", *FIELDS))
 
@@ -198,7 +198,7 @@ def latest_reconcile(dump: DataFrame, history: DataFrame) -> DataFrame:
     """Compares each symbol's stored latest value with the newest complete history window."""
     store = store_entries(dump).select(
         "symbol",
-        F.when(F.col("window_end").rlike(r"^-?[0-9]+$"), F.col("window_end").try_cast("long")).alias("store_window_end"),
+        F.when(F.col("window_end").rlike(r"^-?[0-9]+\z"), F.col("window_end").try_cast("long")).alias("store_window_end"),
         F.col("imbalance").try_cast("double").alias("store_imbalance"))
     order = F.struct("window_end", "dt_hour", "file_name", "line_no")
     newest = (complete_rows(history).groupBy("symbol")

@@ -37,8 +37,8 @@ def write_log(frames: DataFrame, path: str) -> None:
     files; dynamic partition overwrite makes a rewrite of the same symbols
     replace them instead of adding rows.
     """
-    (frames.repartitionByRange("symbol", "log_position").sortWithinPartitions("symbol", "log_position")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(path))
+    (frames.withColumn("symbol_folder", F.col("symbol")).repartitionByRange("symbol", "log_position").sortWithinPartitions("symbol", "log_position")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("symbol_folder").parquet(path))
 
 
 def write_book_log(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:

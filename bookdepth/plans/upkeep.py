@@ -9,6 +9,7 @@ from bookdepth.operators import eventtime as et
 from bookdepth.operators import history as hi
 from bookdepth.operators import upkeep as up
 from bookdepth.session import run_folder
+from bookdepth.sources.history_files import history_folder
 from bookdepth.sources.store import complete_versions, materialize
 from bookdepth.sources.tables import read_table, stream_table
 
@@ -18,13 +19,6 @@ RECORDS = "log_offset long, log_partition int, log_time timestamp, key binary, v
 BLOCK = 1_000_000  # offsets in a folder of the exported log
 
 
-def history_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The lines (dt_hour, line) of a history kept as ``dt_hour=`` folders of text; a new folder is empty."""
-    spark.createDataFrame([], "line string, dt_hour string").write.mode("ignore").partitionBy("dt_hour").text(path)
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    return lines if "dt_hour" in lines.columns else lines.withColumn("dt_hour", F.lit(None).cast("string"))
-
-
 def repair_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The stored history against the recomputed one; ``path`` then holds the repaired lines, and its unchanged hours stay untouched.
 

@@ -9,6 +9,7 @@ import pytest
 
 from bookdepth.operators import upkeep as up
 from bookdepth.plans import upkeep
+from bookdepth.sources.history_files import history_folder
 from bookdepth.sources.tables import read_table
 from helpers import assert_frames_equal
 from test_platform import deal
@@ -24,7 +25,7 @@ def test_repairing_twice_changes_nothing(spark, small, tmp_path):
     report = upkeep.repair_history(spark, small, path)
     assert {"missing", "unverified"} <= {r.status for r in report.select("status").distinct().collect()}
     kept = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.startswith("part")}
-    lines = upkeep.history_folder(spark, path)
+    lines = history_folder(spark, path)
     assert Counter(r.line for r in lines.collect()) == Counter(r.line for r in report.collect())
     assert up.changed_hours(up.hourly(report), lines).count() == 0
     upkeep.repair_history(spark, small, path)
