@@ -112,7 +112,7 @@ def look_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def count_frequent(docs: DataFrame, least: int) -> Counts:
     """Exact counts; a word or pair is frequent above ``least`` occurrences and 1/16384 of all words."""
-    sizes = bucket_sizes(docs)
+    sizes = bucket_sizes(docs.select("text"))
     frequent = max(least, int(sizes.sum()) >> 15)
     crowded = docs.sparkSession.sparkContext.broadcast(sizes > frequent)
 
@@ -149,9 +149,10 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
     document; other columns are dropped. Words that occur up to ``least`` times never count as
     frequent, which only decides where they are counted.
     """
-    trusted = labelled(labels).where("trusted").select("doc_id", F.lit(True).alias("in_target"))
-    marked = stored(docs.select("doc_id", whole_text().alias("text")).join(trusted, "doc_id", "left")
-                    .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")), "marked")
+    # Written first, so that Spark knows its size and joins a small one without shuffling any text.
+    trusted = stored(labelled(labels).where("trusted").select("doc_id", F.lit(True).alias("in_target")), "trusted")
+    marked = (docs.select("doc_id", whole_text().alias("text")).join(trusted, "doc_id", "left")
+              .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
     counts, parts = count_frequent(marked, least), text_parts(docs, 8)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
