@@ -29,6 +29,8 @@ from bookdepth.llm.common import labelled, read, sliced, stored, text_parts, who
 START = 0  # stands before the first word
 BITS = 20  # of a hash, in the table that tells which words and pairs may be frequent
 SLICE = 1 << 12
+BROADCAST_ROWS = 1_000_000  # of trusted ids, about 16 MB; more are joined by a shuffle
+ROWS = 1 << 15  # of a batch, so that their numbers take two bytes
 LAST = np.uint64(1)  # lowest bit of a dealt pair: no word follows
 
 
@@ -149,17 +151,18 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
     document; other columns are dropped. Words that occur up to ``least`` times never count as
     frequent, which only decides where they are counted.
     """
-    # Written first, so that Spark knows its size and joins a small one without shuffling any text.
     trusted = stored(labelled(labels).where("trusted").select("doc_id", F.lit(True).alias("in_target")), "trusted")
+    if trusted.count() <= BROADCAST_ROWS:  # then no text is shuffled
+        trusted = F.broadcast(trusted)
     marked = (docs.select("doc_id", whole_text().alias("text")).join(trusted, "doc_id", "left")
               .select("doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target")))
     counts, parts = count_frequent(marked, least), text_parts(docs, 8)
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "in_target", "docs", "words", "runs", "pairs", "losses"]
-        longs = pa.list_(pa.int64())
-        for batch in sliced(batches):
+        names = ["part", "in_target", "docs", "rows", "words", "runs", "pairs", "losses"]
+        longs, shorts = pa.list_(pa.int64()), pa.list_(pa.int16())
+        for batch in (b.slice(k, ROWS) for b in sliced(batches) for k in range(0, b.num_rows, ROWS)):
             row, word, pair, last = word_pairs(batch.column("text"))
             if not len(row):
                 continue
@@ -172,7 +175,7 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
             loss += np.bincount(row[follows], model.before_term([n[follows] for n in single], own[follows]), batch.num_rows)
             loss += np.bincount(row[often], model.pair_term([n[often] for n in both], [n[often] for n in single], own[often]), batch.num_rows)
             some = int(word[0] >> np.uint64(32)) * parts >> 32  # any part will do
-            yield pa.RecordBatch.from_arrays([pa.array([some], pa.int32()), pa.array([False]), pa.array([ids]), *(pa.array([[]], k) for k in (longs, pa.list_(pa.int32()), longs)),
+            yield pa.RecordBatch.from_arrays([pa.array([some], pa.int32()), pa.array([False]), pa.array([ids]), *(pa.array([[]], k) for k in (shorts, longs, pa.list_(pa.int32()), longs)),
                                               pa.array([loss], pa.list_(pa.float64()))], names)
             row, word, pair, last, known = (x[~often] for x in (row, word, pair, last, known))
             part = (np.where(known, pair, word) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
@@ -182,7 +185,9 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
             edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else []
             for a, b in zip(edges, [*edges[1:], len(part)]):
                 runs = np.flatnonzero(np.r_[True, word[a + 1:b] != word[a:b - 1]])
-                yield pa.RecordBatch.from_arrays([pa.array([part[a] // 2], pa.int32()), pa.array([bool(part[a] % 2)]), pa.array([ids[row[a:b]]]),
+                there = np.bincount(row[a:b], minlength=batch.num_rows) > 0
+                yield pa.RecordBatch.from_arrays([pa.array([part[a] // 2], pa.int32()), pa.array([bool(part[a] % 2)]), pa.array([ids[there]]),
+                                                  pa.array([(np.cumsum(there) - 1)[row[a:b]].astype(np.int16)], shorts),
                                                   pa.array([word[a:b][runs].view(np.int64)]), pa.array([np.diff(np.r_[runs, b - a]).astype(np.int32)]),
                                                   pa.array([pair[a:b].view(np.int64)]), pa.array([[]], pa.list_(pa.float64()))], names)
 
@@ -201,15 +206,17 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
         loss = model.pair_term(counted(pair & ~LAST, own), single, own)
         follows = ~known & (pair & LAST == 0)
         loss[follows] += model.before_term([n[follows] for n in single], own[follows])
+        # Each row of the frame lists its documents once; its words name them by their place in that list.
+        first = np.r_[0, np.cumsum(frame.docs.str.len())[:-1]]
+        place = np.concatenate(frame.rows.to_list()).astype(np.int64) + np.repeat(first, frame.rows.str.len())
         doc, where = np.unique(np.concatenate(frame.docs.to_list()), return_inverse=True)
-        scored = np.repeat(frame.losses.str.len().to_numpy() > 0, frame.docs.str.len())
-        losses = np.empty(len(where))
-        losses[scored], losses[~scored] = np.concatenate(frame.losses.to_list()), loss
+        losses = np.bincount(place, loss, len(where))
+        losses[np.repeat(frame.losses.str.len().to_numpy() > 0, frame.docs.str.len())] += np.concatenate(frame.losses.to_list())
         return pd.DataFrame({"doc_id": doc, "loss": np.bincount(where, losses)})
 
     sizes = docs.select("doc_id", F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"), F.lit(0.0).alias("loss"))
     if counts.total[1]:
-        dealt = marked.mapInArrow(deal, "part int, in_target boolean, docs array<long>, words array<long>, runs array<int>, pairs array<long>, losses array<double>")
+        dealt = marked.mapInArrow(deal, "part int, in_target boolean, docs array<long>, rows array<short>, words array<long>, runs array<int>, pairs array<long>, losses array<double>")
         sizes = sizes.union(dealt.groupBy("part").applyInPandas(gather, "doc_id long, loss double").select("doc_id", F.lit(0).cast("long"), "loss"))
     return (sizes.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("loss").alias("loss"))
             .select("doc_id", "n_words", (F.col("loss") / F.greatest("n_words", F.lit(1))).alias("loss_difference")))
