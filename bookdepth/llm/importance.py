@@ -1,8 +1,9 @@
 """Quality classifier by importance resampling of documents.
 
 Two generative models over hashed byte n-grams are fitted, one of text labelled as trusted and one of
-the whole corpus. A document's log weight is the log ratio of its likelihoods. Gumbel noise added to
-the log weights turns "take the k largest" into sampling without replacement in proportion to the
+the whole corpus. A document's log weight is the log ratio of its likelihoods. As the n-grams of a text
+are far from independent, a long one counts as no more than a fixed number of them; otherwise a page of
+text would weigh hundreds, and the draw would be a fixed cut. Gumbel noise added to the log weights turns "take the k largest" into sampling without replacement in proportion to the
 weights. The noise comes from the document's id, so reruns draw the same documents.
 """
 
@@ -64,14 +65,18 @@ def fit_ratio(docs: DataFrame, sample: DataFrame, smoothing: float = 4.0) -> np.
     return ratio
 
 
-def log_weights(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
-    """doc_id and log_weight of every row; an empty or null text weighs 0, its likelihoods being equal."""
+def log_weights(docs: DataFrame, ratio: np.ndarray, evidence: int = 100) -> DataFrame:
+    """doc_id and log_weight of every row; an empty or null text weighs 0, its likelihoods being equal.
+
+    A text of more n-grams than ``evidence`` weighs as much as so many of its average ones.
+    """
     table = docs.sparkSession.sparkContext.broadcast(ratio)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             grams, starts = hashed_ngrams(batch.column("text"))
             total = np.add.reduceat(table.value[grams], starts)
+            total *= np.minimum(1, evidence / np.diff(np.r_[starts, len(grams)]))
             total[pc.equal(batch.column("text"), "").to_numpy(zero_copy_only=False)] = 0
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total)], ["doc_id", "log_weight"])
 
