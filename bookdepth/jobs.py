@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bookdepth.operators import analytics as an
+from bookdepth.operators import archive as ar
 from bookdepth.operators import book as bk
 from bookdepth.operators import eventtime as et
 from bookdepth.operators import history as hi
@@ -16,9 +17,11 @@ from bookdepth.operators import serving as sv
 from bookdepth.operators import imbalance as im
 from bookdepth.operators import model as ml
 from bookdepth.operators import monitoring as mo
+from bookdepth.operators import patterns as pt
 from bookdepth.operators import quality as qa
 from bookdepth.operators import sequencing as sq
 from bookdepth.operators import trading as tr
+from bookdepth.operators import tuning as tu
 from bookdepth.session import run_folder
 from bookdepth.sources import feed, wire
 from bookdepth.sources.store import materialize
@@ -385,3 +388,23 @@ def feed_outages(spark: SparkSession, root: str, min_gap: int = 10_000) -> DataF
 def log_health(spark: SparkSession, root: str) -> DataFrame:
     """Volume, rejects, skew and delays of the published log per partition and minute."""
     return mo.log_health(read_table(spark, root, "book_frames"))
+
+
+def book_archive(spark: SparkSession, root: str, interval_ms: int = ar.INTERVAL_MS) -> DataFrame:
+    """Each session's full-depth book once a minute, written as a table and read back."""
+    return materialize(ar.book_archive(*_feed(spark, root), interval_ms), run_folder(spark, "book_archive") + "/books")
+
+
+def lateness_tradeoff(spark: SparkSession, root: str) -> DataFrame:
+    """What each delay of the metric job would lose, and how late its results would come."""
+    return tu.lateness_tradeoff(read_table(spark, root, "book_frames"))
+
+
+def calibrate_weights(spark: SparkSession, root: str) -> DataFrame:
+    """The depth weights that best explain the next second's price move."""
+    return tu.calibrate_weights(read_table(spark, root, "training_books"))
+
+
+def similar_moments(spark: SparkSession, root: str, length: int = 10, k: int = 5) -> DataFrame:
+    """Past stretches of each symbol's history that are most like its latest one."""
+    return pt.similar_moments(_history(spark, root), length, k)

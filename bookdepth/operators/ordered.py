@@ -92,3 +92,16 @@ def rank_within(df: DataFrame, key_cols: list[str], order_col: str, out_col: str
     return (keyed.join(carried, [*key_cols, "_chunk"])
             .withColumn(out_col, (F.col("_carry") + F.row_number().over(within) - 1).cast("long"))
             .drop("_chunk", "_carry"))
+
+
+def running_count(df: DataFrame, key_cols: list[str], order_col: str, counted: Column, out_col: str,
+                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Adds how many rows of the same key up to and including this one are ``counted``, in two levels."""
+    lo, width = chunking(df, order_col, rows_per_chunk)
+    keyed = df.withColumns({"_chunk": chunk_of(F.col(order_col), lo, width), "_one": counted.cast("long")})
+    counts = keyed.groupBy(*key_cols, "_chunk").agg(F.sum("_one").alias("_n"))
+    before = Window.partitionBy(*key_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = counts.select(*key_cols, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
+    within = Window.partitionBy(*key_cols, "_chunk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (keyed.join(carried, [*key_cols, "_chunk"])
+            .withColumn(out_col, F.col("_carry") + F.sum("_one").over(within)).drop("_chunk", "_one", "_carry"))

@@ -110,6 +110,7 @@ TABLES = {
     "depth_snapshots": DEPTH_SNAPSHOTS,
     "feed_messages": FEED_MESSAGES,
     "book_log": BOOK_LOG,
+    "training_books": BOOK_LOG,
     "book_frames": BOOK_FRAMES,
     "history_lines": HISTORY_LINES,
     "lookup_requests": LOOKUP_REQUESTS,
