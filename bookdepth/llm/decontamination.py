@@ -5,7 +5,8 @@ document is a query. The sum of each term's largest impact in a block bounds the
 in it, so only blocks whose bound reaches the threshold are scored (block-max WAND). Every item that
 scores above the threshold is then verified by its word sequences: the passage must hold most of the
 question and of the answer. Words are runs of letters and digits, so the symbols around them do not
-matter; the few items without any word are looked up as they are.
+matter; in scripts written without spaces every character is a word. The few items without any word are
+looked up as they are.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from bookdepth.llm.common import read, sliced, whole_text
 
 BLOCK = 8
 SEQUENCE = 5
+# Scripts that put no spaces between words.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 @dataclass
@@ -45,7 +48,8 @@ class Index:
 
 def word_lists(texts: pa.Array) -> pa.ListArray:
     """Lower-case words of each text, and empty strings at its ends."""
-    return pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " "))
+    words = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(words, UNSPACED, r" \1 "))
 
 
 def item_words(text: str) -> list[str]:
@@ -78,7 +82,7 @@ def build_index(rows: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -
         blocks.append((held_terms, table))
     questions, answers = [], []
     for _, text in rows:  # the last sentence is the answer; a single sentence is both
-        cut = [m.end() for m in re.finditer(r"[.?!:]\s+(?=\S)", text)]
+        cut = [m.end() for m in re.finditer(r"[.?!:]\s+(?=\S)|[。？！：]\s*(?=\S)", text)]
         parts = [item_words(text[:cut[-1]]), item_words(text[cut[-1]:])] if cut else [[]]
         questions.append(parts[0] if all(parts) else item_words(text))
         answers.append(parts[-1] if all(parts) else item_words(text))
