@@ -12,7 +12,7 @@ from bookdepth.llm.common import read, stored
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents drawn by importance resampling towards trusted text."""
     drawn = importance.resample(docs, read(spark, root, "labels")).select(F.col("doc_id").alias("drawn")).distinct()
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn")), "left_semi")
+    return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn"]), "left_semi")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,10 +34,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents repeated as the mix takes them, with the number of the copy."""
+    """Documents repeated as the mix takes them, with the number of the copy (in place of an earlier mix's ``copy``)."""
     copies = mixing.mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").cast("int").alias("copies"))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken")))
-            .select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken"]))
+            .select(*[docs[c] for c in docs.columns if c != "copy"], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("copy")))
 
 
 STAGES = [
