@@ -24,8 +24,9 @@ from bookdepth.operators import trading as tr
 from bookdepth.operators import tuning as tu
 from bookdepth.session import run_folder
 from bookdepth.sources import feed, wire
-from bookdepth.sources.store import materialize
+from bookdepth.sources.store import VersionedTable, materialize
 from bookdepth.sources.tables import read_table
+from bookdepth.streaming.metric_job import LATEST
 
 
 def windowed_imbalance(spark: SparkSession, root: str) -> DataFrame:
@@ -237,11 +238,19 @@ def latest_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return sv.latest_reconcile(read_table(spark, root, "latest_dump"), _history(spark, root))
 
 
-def upsert_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-value store after merging the job's closed windows, written as a new version and read back."""
-    merged = sv.upsert_latest(et.closed_imbalance(read_table(spark, root, "book_log")),
-                              read_table(spark, root, "latest_dump"))
-    return materialize(merged, run_folder(spark, "latest_store") + "/latest")
+def upsert_latest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The latest-value store after merging the job's closed windows.
+
+    ``store`` is the folder of the store's versions. Each run reads the newest and publishes the next one, complete
+    before any reader sees it; a new store starts as the stored values of ``latest_dump``.
+    """
+    latest = VersionedTable(spark, store or run_folder(spark, "latest_store"), LATEST)
+    if latest.newest_before() is None:
+        latest.write(sv.store_entries(read_table(spark, root, "latest_dump")).select(*LATEST.fieldNames()), 0)
+    version = latest.newest_before()
+    results = et.closed_imbalance(read_table(spark, root, "book_log"))
+    latest.write(sv.merge_latest(latest.read(version), sv.rendered(results)), version + 1)
+    return latest.read(version + 1)
 
 
 def latest_key_values(spark: SparkSession, root: str) -> DataFrame:

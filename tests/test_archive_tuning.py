@@ -1,4 +1,4 @@
-"""Archived books, calibrated weights, delays and similar moments against plain loops."""
+"""Archived books, calibrated weights, delays, similar moments and the versions of the latest values, against plain loops."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bookdepth import jobs
 from bookdepth.operators import archive as ar
 from bookdepth.operators import book as bk
+from bookdepth.operators import eventtime as et
 from bookdepth.operators import history as hi
 from bookdepth.operators import imbalance as im
 from bookdepth.operators import patterns as pt
 from bookdepth.operators import sequencing as sq
+from bookdepth.operators import serving as sv
 from bookdepth.operators import tuning as tu
 from bookdepth.schemas import BOOK_LOG
 from bookdepth.sources import wire
+from bookdepth.sources.store import complete_versions
 from bookdepth.sources.tables import read_table
 
 
@@ -125,3 +129,11 @@ def test_similar_moments_equal_a_search(spark):
             chosen.append(t)
             want.add((symbol, rank, t, target, distance, own.get(t + 4000)))
     assert {tuple(r) for r in pt.similar_moments(history, 4, 5).collect()} == want
+
+
+def test_each_run_publishes_the_next_version_of_the_latest_values(spark, small, tmp_path):
+    store = str(tmp_path / "latest")
+    first = sorted(map(tuple, jobs.upsert_latest(spark, small, store).collect()))
+    want = sv.upsert_latest(et.closed_imbalance(read_table(spark, small, "book_log")), read_table(spark, small, "latest_dump"))
+    assert first == sorted(map(tuple, want.collect())) and complete_versions(spark, store) == [0, 1]
+    assert sorted(map(tuple, jobs.upsert_latest(spark, small, store).collect())) == first and complete_versions(spark, store) == [0, 1, 2]
