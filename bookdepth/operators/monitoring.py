@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from bookdepth.operators import book as bk
 from bookdepth.operators import quality as qa
 from bookdepth.operators import sequencing as sq
+from bookdepth.session import run_folder
 from bookdepth.sources import wire
+from bookdepth.sources.store import materialize
 
 BUCKET_MS = 60_000
 
@@ -40,8 +42,13 @@ def count_inside(outages: DataFrame, events: DataFrame, name: str, bucket_ms: in
 
 
 def feed_outages(diffs: DataFrame, snapshots: DataFrame, min_gap: int = 10_000) -> DataFrame:
-    """Stretches in which a symbol had no fresh book from any session, with the diffs and sequence gaps inside."""
-    outages = book_gaps(bk.book_events(diffs, snapshots), min_gap)
+    """Stretches in which a symbol had no fresh book from any session, with the diffs and sequence gaps inside.
+
+    The books' times and the outages are each used several times, so both are written once: the books are rebuilt only once.
+    """
+    folder = run_folder(diffs.sparkSession, "feed_outages")
+    times = materialize(bk.book_events(diffs, snapshots).select("symbol", "event_time").distinct(), folder + "/times")
+    outages = materialize(book_gaps(times, min_gap), folder + "/outages")
     received = diffs.select("symbol", "event_time", "arrival_seq").dropDuplicates(["arrival_seq"])
     with_diffs = count_inside(outages, received, "unpublished_diffs")
     return count_inside(with_diffs, sq.sequence_gaps(diffs, snapshots), "gaps")

@@ -89,3 +89,9 @@ def test_log_health_equals_a_scan(spark, small):
         want = (len(rows), sum(len(r.value) for r in rows), sum(r.log_offset in bad for r in rows), len(set(names)),
                 max(map(names.count, names)) / len(names) if good else None, median(delays) if good else None, max(delays, default=None))
         assert tuple(got[key])[2:9] == want
+
+
+def test_feed_outages_rebuild_the_books_once(spark, small):
+    found = mo.feed_outages(read_table(spark, small, "depth_diffs"), read_table(spark, small, "depth_snapshots"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroups" not in plan  # the result reads the stored times of the books
