@@ -99,19 +99,25 @@ def labelled_sample(labels: DataFrame, limit: int, seed: int = 0) -> DataFrame:
             .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(5)) == 0))
 
 
-def best_cut(scores: DataFrame, column: str, weight: int = 5) -> float | None:
+def best_cut(scores: DataFrame, column: str, weight: int = 5, bins: int = 1 << 17) -> float | None:
     """The least score to keep, from labelled scores (``column``, trusted).
 
     The cut has the fewest mistakes, a lost trusted document counting ``weight`` times as much as one
-    of the others that is kept. The labelled rows are a bounded sample, so they fit in the driver.
+    of the others that is kept. Every labelled row counts; the range of scores is cut into ``bins``, and
+    only their counts and least scores reach the driver.
     """
-    rows = sorted((row[0], row[1]) for row in scores.where(F.col(column).isNotNull()).select(column, "trusted").collect())
-    cost = best = sum(not trusted for _, trusted in rows)
-    cut = rows[0][0] if rows else None
-    for (score, trusted), after in zip(rows, rows[1:]):
-        cost += weight if trusted else -1
-        if cost < best and after[0] > score:
-            best, cut = cost, after[0]
+    scores = scores.where(F.col(column).isNotNull()).select(F.col(column).alias("score"), "trusted")
+    low, high = scores.agg(F.min("score"), F.max("score")).first()
+    if low is None:
+        return None
+    place = F.floor((F.col("score") - low) * (bins / (high - low))) if high > low else F.lit(0)
+    rows = sorted(scores.groupBy(place.alias("bin")).agg(F.min("score").alias("least"), F.count_if("trusted").alias("trusted"), F.count("*").alias("n")).collect())
+    cost = best = sum(row.n - row.trusted for row in rows)
+    cut = low
+    for row, after in zip(rows, rows[1:]):
+        cost += weight * row.trusted - (row.n - row.trusted)
+        if cost < best:
+            best, cut = cost, after.least
     return cut
 
 
