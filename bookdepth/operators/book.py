@@ -8,23 +8,25 @@ sets it. Prices are compared as exact texts.
 
 The final book and the life of every level are relational: all entries that
 touch a (session, side, price) are ordered and reduced. The book published
-after each live diff is a sequential fold, so it runs as a grouped pandas
+after each live diff is a sequential fold, so it runs as a grouped Arrow
 step over chunks of ``fold_diffs`` consecutive diffs of a session. Each chunk
 is seeded with the levels alive at its start, derived relationally from the
-same ordered entries, so no group ever holds more than one chunk and one full
-book, however long or hot a session is.
+last entries of the chunks before it, so no group ever holds more than one
+chunk and one full book, however long or hot a session is.
 """
 
 from __future__ import annotations
 
 import bisect
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookdepth.functions.numbers import DELETE_QUANTITY, to_double
+from bookdepth.functions.numbers import DELETE_QUANTITY, parse_number_text, to_double
 from bookdepth.operators import sequencing as sq
 from bookdepth.operators.ordered import DEFAULT_ROWS_PER_CHUNK
 from bookdepth.schemas import SIDE
@@ -34,20 +36,6 @@ from bookdepth.sources.store import materialize
 PUBLISHED_DEPTH = 20
 FOLD_DIFFS = 4096
 
-_TEXTS = T.ArrayType(T.StringType())
-
-# What the fold emits: sides as parallel price and quantity lists, zipped into
-# levels on the JVM afterwards (cheaper to move through Arrow than structs).
-FOLD_OUTPUT = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("event_time", T.LongType()),
-    T.StructField("last_update_id", T.LongType()),
-    T.StructField("bid_prices", _TEXTS), T.StructField("bid_quantities", _TEXTS),
-    T.StructField("ask_prices", _TEXTS), T.StructField("ask_quantities", _TEXTS),
-    T.StructField("arrival_seq", T.LongType()),
-    T.StructField("session_id", T.LongType()),
-])
-
 BOOK_EVENTS_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("event_time", T.LongType()),
@@ -151,154 +139,120 @@ def level_lifetimes(diffs: DataFrame, snapshots: DataFrame, warmup: int = sq.WAR
 # Book after every live diff
 # ---------------------------------------------------------------------------
 
-_SEED, _ENTRY, _MARK = 0, 1, 2
-
-
-def _sort_key(side: str, price: str, valid: bool, is_nan: bool, num: float) -> tuple:
+def _price_key(side: str, price: str) -> tuple:
     """Best-first key: valid numbers by price (NaN above every number), then text;
     invalid texts last in text order."""
+    valid, num = parse_number_text(price)
     if not valid:
         return (1, 0, 0.0, price)
-    if is_nan:
-        return (0, 0, 0.0, price) if side == "bid" else (0, 2, 0.0, price)
+    if num != num:
+        return (0, 0 if side == "bid" else 2, 0.0, price)
     return (0, 1, -num if side == "bid" else num, price)
 
 
 class _Side:
-    """One side of a book: quantity per price text plus a sorted best-first key list."""
-
-    __slots__ = ("side", "qty", "keys", "key_of")
-
-    def __init__(self, side: str):
-        self.side = side
-        self.qty: dict[str, str] = {}
-        self.keys: list[tuple] = []
-        self.key_of: dict[str, tuple] = {}
+    """One side of a book during a replay.
 
-    def set(self, price: str, quantity: str, valid: bool, is_nan: bool, num: float) -> None:
-        if price not in self.qty:
-            key = _sort_key(self.side, price, valid, is_nan, num)
-            bisect.insort(self.keys, key)
-            self.key_of[price] = key
-        self.qty[price] = quantity
-
-    def remove(self, price: str) -> None:
-        if price in self.qty:
-            del self.qty[price]
-            key = self.key_of.pop(price)
-            del self.keys[bisect.bisect_left(self.keys, key)]
-
-    def top(self, n: int) -> list[dict]:
-        return [{"price": k[3], "quantity": self.qty[k[3]]} for k in self.keys[:n]]
-
-    def top_lists(self, n: int) -> tuple[list[str], list[str]]:
-        prices = [k[3] for k in self.keys[:n]]
-        return prices, [self.qty[p] for p in prices]
-
-
-def fold_books(rows: pd.DataFrame, depth: int = PUBLISHED_DEPTH) -> pd.DataFrame:
-    """Replays one chunk: seeds, then entries and publish marks in position order.
+    Every entry of the chunk has a number, and every price text a rank, best first. So the book is a
+    sorted list of ranks and, per rank, the entry that set it last.
+    """
 
-    ``rows`` holds seeds (kind 0), entries of applied diffs (kind 1) and one
-    mark per published diff (kind 2). A mark sorts after the entries of its
-    own diff, so it sees the book after that diff.
+    def __init__(self, side: str, column: pa.ChunkedArray):
+        lists = column.combine_chunks()
+        self.levels = lists.flatten()
+        prices, quantities = self.levels.flatten()
+        self.ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).tolist()
+        coded = prices.dictionary_encode(null_encoding="encode")
+        texts = coded.dictionary.to_pylist()
+        rank = np.empty(len(texts), np.int64)
+        rank[sorted(range(len(texts)), key=lambda i: _price_key(side, texts[i]))] = np.arange(len(texts))
+        self.ranks = rank[coded.indices.to_numpy()].tolist()
+        self.deletes = pc.fill_null(pc.equal(quantities, DELETE_QUANTITY), False).to_pylist()
+        self.book: list[int] = []
+        self.entry = [-1] * len(texts)
+        self.next = 0
+        self.published: list[int] = []
+        self.sizes: list[int] = []
+
+    def apply(self, row: int, seed: bool) -> None:
+        """The entries of one row, in order; those of a seed never delete."""
+        for i in range(self.next, self.ends[row]):
+            rank = self.ranks[i]
+            if seed or not self.deletes[i]:
+                if self.entry[rank] < 0:
+                    bisect.insort(self.book, rank)
+                self.entry[rank] = i
+            elif self.entry[rank] >= 0:
+                del self.book[bisect.bisect_left(self.book, rank)]
+                self.entry[rank] = -1
+        self.next = self.ends[row]
+
+    def publish(self, depth: int) -> None:
+        top = self.book[:depth]
+        self.published += map(self.entry.__getitem__, top)
+        self.sizes.append(len(top))
+
+    def books(self) -> pa.ListArray:
+        offsets = np.r_[0, np.cumsum(self.sizes, dtype=np.int64)].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), self.levels.take(pa.array(self.published, pa.int64())))
+
+
+def fold_books(rows: pa.Table, depth: int = PUBLISHED_DEPTH) -> pa.Table:
+    """Replays one chunk: its seed (position -1), then its diffs in order; gives the book after each published one."""
+    rows = rows.sort_by("position")
+    sides = [_Side("bid", rows["bids"]), _Side("ask", rows["asks"])]
+    publish = rows["publish"].to_pylist()
+    for row, position in enumerate(rows["position"].to_pylist()):
+        for side in sides:
+            side.apply(row, position < 0)
+            if publish[row]:
+                side.publish(depth)
+    rows = rows.filter(rows["publish"])
+    return pa.table({"symbol": rows["symbol"], "event_time": rows["event_time"], "last_update_id": rows["last_update_id"],
+                     "bids": sides[0].books(), "asks": sides[1].books(), "arrival_seq": rows["arrival_seq"],
+                     "session_id": rows["session_id"]})
+
+
+def chunk_seeds(seq: DataFrame, snapshots: DataFrame, fold_diffs: int) -> DataFrame:
+    """The book at the start of every chunk of ``fold_diffs`` diffs: session_id, chunk, bids, asks.
+
+    A session's first chunk starts as its snapshot. For later ones, the entries of a chunk are first reduced
+    to the last one per level; a level is then listed for every chunk up to the next one that changes it.
     """
-    out = {c: [] for c in FOLD_OUTPUT.fieldNames()}
-    if not (rows["kind"] == _MARK).any():
-        return _frame(out)
-    book = {"bid": _Side("bid"), "ask": _Side("ask")}
-    rows = rows.sort_values(["position", "kind", "idx"], kind="stable")
-    for kind, side, price, quantity, is_delete, valid, is_nan, num, seq, et, last_id, symbol, session in zip(
-            rows["kind"].to_numpy(), rows["side"].to_numpy(), rows["price"].to_numpy(),
-            rows["quantity"].to_numpy(), rows["is_delete"].to_numpy(), rows["price_valid"].to_numpy(),
-            rows["price_nan"].to_numpy(), rows["price_num"].to_numpy(), rows["arrival_seq"].to_numpy(),
-            rows["event_time"].to_numpy(), rows["last_id"].to_numpy(), rows["symbol"].to_numpy(),
-            rows["session_id"].to_numpy()):
-        if kind == _MARK:
-            out["symbol"].append(symbol)
-            out["event_time"].append(int(et))
-            out["last_update_id"].append(int(last_id))
-            bid_prices, bid_quantities = book["bid"].top_lists(depth)
-            ask_prices, ask_quantities = book["ask"].top_lists(depth)
-            out["bid_prices"].append(bid_prices)
-            out["bid_quantities"].append(bid_quantities)
-            out["ask_prices"].append(ask_prices)
-            out["ask_quantities"].append(ask_quantities)
-            out["arrival_seq"].append(int(seq))
-            out["session_id"].append(int(session))
-        elif is_delete:
-            book[side].remove(price)
-        else:
-            book[side].set(price, quantity, bool(valid), bool(is_nan), float(num))
-    return _frame(out)
-
-
-def _frame(columns: dict[str, list]) -> pd.DataFrame:
-    return pd.DataFrame({name: pd.Series(values, dtype=object) for name, values in columns.items()})
-
-
-def _price_flags(price: Column) -> list[Column]:
-    num = to_double(price)
-    return [num.isNotNull().alias("price_valid"),
-            F.coalesce(F.isnan(num), F.lit(False)).alias("price_nan"),
-            F.when(num.isNull() | F.isnan(num), F.lit(0.0)).otherwise(num).alias("price_num")]
+    chunk = F.floor(F.col("position") / F.lit(fold_diffs)).cast("long")
+    last = seq.groupBy("session_id").agg(F.floor(F.max("position") / F.lit(fold_diffs)).cast("long").alias("last_chunk"))
+    first = (sq.distinct_snapshots(snapshots).join(last, "session_id", "left_semi")
+             .select("session_id", F.lit(0).cast("long").alias("chunk"), "bids", "asks"))
+    long = last.where("last_chunk > 0")
+    earlier = seq.join(long, "session_id").where(chunk < F.col("last_chunk"))
+    entries = level_entries(earlier, snapshots.join(long, "session_id", "left_semi"))
+    level = ["session_id", "side", "price"]
+    changes = (entries.groupBy(*level, F.greatest(chunk, F.lit(0)).alias("since"))
+               .agg(F.max_by(F.struct("quantity", "is_delete"), F.struct("position", "idx")).alias("l")).select(*level, "since", "l.*"))
+    until = F.lead("since").over(Window.partitionBy(*level).orderBy("since"))
+    alive = (changes.withColumn("until", until).where("NOT is_delete").join(long, "session_id")
+             .select("session_id", F.explode(F.sequence(F.col("since") + 1, F.coalesce("until", "last_chunk"))).alias("chunk"), "side", "price", "quantity"))
+    side = lambda name: F.collect_list(F.when(F.col("side") == name, F.struct("price", "quantity")))
+    return first.unionByName(alive.groupBy("session_id", "chunk").agg(side("bid").alias("bids"), side("ask").alias("asks")))
 
 
 def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
                    fold_diffs: int = FOLD_DIFFS) -> DataFrame:
     """Top-``depth`` book after every live applied or stale diff, with its session_id.
 
-    The sequenced diffs feed three branches (level entries, chunk bounds and
-    publish marks), so they are written once below the checkpoint folder and
-    read back rather than recomputed per branch.
+    The sequenced diffs feed both the seeds and the replay, so they are written once below the
+    checkpoint folder and read back rather than recomputed.
     """
-    seq = materialize(seq.where(F.col("has_snapshot")), run_folder(seq.sparkSession, "sequenced_diffs"))
-    entries = level_entries(seq, snapshots)
-    chunk = F.floor(F.col("position") / F.lit(fold_diffs)).cast("long")
-
-    # Seeds: an entry that is not a delete is alive at the start of every
-    # chunk after its own, up to the chunk of the level's next entry.
-    last_chunk = (seq.groupBy("session_id")
-                  .agg(F.floor(F.max("position") / F.lit(fold_diffs)).cast("long").alias("_last_chunk")))
-    w = Window.partitionBy("session_id", "side", "price").orderBy("position", "idx")
-    alive = (entries.withColumn("_next", F.lead("position").over(w))
-             .where(~F.col("is_delete"))
-             .join(last_chunk, "session_id")
-             .withColumn("_from", F.floor(F.col("position") / F.lit(fold_diffs)).cast("long") + 1)
-             .withColumn("_to", F.coalesce(F.floor(F.col("_next") / F.lit(fold_diffs)).cast("long"),
-                                           F.col("_last_chunk")))
-             .where(F.col("_from") <= F.col("_to")))
-    seeds = alive.select(
-        "session_id", F.explode(F.sequence("_from", "_to")).alias("chunk"), F.lit(_SEED).alias("kind"),
-        F.lit(-1).alias("position"), F.lit(0).alias("idx"), "side", "price", *_price_flags(F.col("price")),
-        "quantity", F.lit(False).alias("is_delete"))
-
-    changes = entries.where(F.col("position") >= 0).select(
-        "session_id", chunk.alias("chunk"), F.lit(_ENTRY).alias("kind"), "position", "idx", "side", "price",
-        *_price_flags(F.col("price")), "quantity", "is_delete")
-    level_rows = seeds.unionByName(changes).select(
-        # Zeros, not nulls: pandas would turn a long column with nulls into doubles and round the ids.
-        "*", F.lit(0).cast("long").alias("arrival_seq"), F.lit(0).cast("long").alias("event_time"),
-        F.lit(0).cast("long").alias("last_id"), F.lit(None).cast("string").alias("symbol"))
-
-    marks = (seq.where(~F.col("warmup") & F.col("status").isin(sq.APPLIED, sq.STALE))
-             .select("session_id", chunk.alias("chunk"), F.lit(_MARK).alias("kind"), "position",
-                     F.lit(0).alias("idx"), F.lit(None).cast("string").alias("side"),
-                     F.lit(None).cast("string").alias("price"), F.lit(False).alias("price_valid"),
-                     F.lit(False).alias("price_nan"), F.lit(0.0).alias("price_num"),
-                     F.lit(None).cast("string").alias("quantity"), F.lit(False).alias("is_delete"),
-                     "arrival_seq", "event_time", F.col("last_after").alias("last_id"), "symbol"))
-    # Chunks without a published diff (a short session's warm-up) return nothing.
-    rows = level_rows.unionByName(marks)
-    folded = rows.groupBy("session_id", "chunk").applyInPandas(
-        lambda pdf: fold_books(pdf, depth), schema=FOLD_OUTPUT)
-
-    def levels(prices: str, quantities: str) -> Column:
-        return F.zip_with(prices, quantities, lambda p, q: F.struct(p.alias("price"), q.alias("quantity")))
-
-    return folded.select("symbol", "event_time", "last_update_id",
-                         levels("bid_prices", "bid_quantities").alias("bids"),
-                         levels("ask_prices", "ask_quantities").alias("asks"), "arrival_seq", "session_id")
+    applied, live = F.col("status") == sq.APPLIED, ~F.col("warmup") & F.col("status").isin(sq.APPLIED, sq.STALE)
+    seq = materialize(seq.where(applied | live).select("session_id", "position", "status", live.alias("publish"), "symbol", "event_time",
+                                                       F.col("last_after").alias("last_update_id"), "arrival_seq", "bids", "asks"),
+                      run_folder(seq.sparkSession, "sequenced_diffs"))
+    entries = lambda side: F.when(applied, F.col(side)).alias(side)  # a stale diff changes nothing
+    diffs = seq.select("session_id", F.floor(F.col("position") / F.lit(fold_diffs)).cast("long").alias("chunk"), "position", "publish",
+                       "symbol", "event_time", "last_update_id", "arrival_seq", entries("bids"), entries("asks"))
+    seeds = chunk_seeds(seq, snapshots, fold_diffs).withColumns({"position": F.lit(-1), "publish": F.lit(False)})
+    return (diffs.unionByName(seeds, allowMissingColumns=True).groupBy("session_id", "chunk")
+            .applyInArrow(lambda rows: fold_books(rows, depth), schema=BOOK_EVENTS_SCHEMA))
 
 
 def book_events(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bookdepth.functions.numbers import history_double, is_number
 from bookdepth.functions.rounding import fixed_exact
 from bookdepth.functions.text import utc_hour
-from bookdepth.operators.book import book_events_of
+from bookdepth.operators.book import book_events_of, fold_books
 from bookdepth.operators import sequencing as sq
 from bookdepth.schemas import TABLES
 from bookdepth.sources import feed
@@ -58,3 +59,18 @@ def test_diff_payloads_need_the_right_json_types(spark):
     rows = [(i, i, "depth:x", p) for i, p in enumerate(payloads)]
     found = feed.read_diffs(spark.createDataFrame(rows, "msg_id long, session_id long, stream string, payload string"))
     assert sorted(r.arrival_seq for r in found.collect()) == [0, 9]
+
+
+def test_a_chunk_is_replayed_from_whole_diffs():
+    # A made-up chunk: a seed, a change of both sides, a delete with a new best bid, and a diff without changes.
+    level = pa.list_(pa.struct([("price", pa.string()), ("quantity", pa.string())]))
+    side = lambda *levels: [{"price": p, "quantity": q} for p, q in levels]
+    bids = [side(("9", "0.00000000"), ("10", "1")), side(("9", "2")), side(("10", "0.00000000"), ("x", "5"), ("9.5", "3")), None]
+    asks = [side(("12", "1"), ("11", "1"), ("11", "4")), side(("12", "0.00000000")), [], None]
+    n = [-1, 0, 1, 2]
+    rows = pa.table({"position": n, "publish": [False, False, True, True], "symbol": ["X"] * 4, "event_time": n, "last_update_id": n,
+                     "arrival_seq": n, "session_id": n, "bids": pa.array(bids, level), "asks": pa.array(asks, level)})
+    got = fold_books(rows.take([3, 1, 0, 2]), depth=3)
+    assert got["arrival_seq"].to_pylist() == [1, 2]
+    assert got["bids"].to_pylist() == [side(("9.5", "3"), ("9", "2"), ("x", "5"))] * 2
+    assert got["asks"].to_pylist() == [side(("11", "4"))] * 2
