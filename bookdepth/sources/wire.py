@@ -7,19 +7,23 @@ as blocks of (count, items) ended by a zero count.
 
 Encoding is built from column expressions (hex pieces joined and unhexed),
 so it runs in generated JVM code. Decoding needs a byte-level parser for a
-variable-length layout, so it is a small Arrow-batched pandas function.
+variable-length layout, so it is a small function over Arrow batches.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from bookdepth.schemas import SIDE
 
 SCHEMA_ID = 7
+SLICE = 512
 
 SHORT_FRAME, BAD_MAGIC, UNKNOWN_SCHEMA, BAD_BODY = "short_frame", "bad_magic", "unknown_schema", "bad_body"
 
@@ -162,19 +166,25 @@ def decode_frame(value: bytes | None, schema_id: int = SCHEMA_ID) -> dict:
             "bids": bids, "asks": asks}
 
 
-def _decoder(schema_id: int):
-    @F.pandas_udf(DECODED)
-    def decode(values: pd.Series) -> pd.DataFrame:
-        rows = [decode_frame(None if v is None else bytes(v), schema_id) for v in values]
-        return pd.DataFrame({name: pd.Series([r.get(name) for r in rows], dtype=object)
-                             for name in DECODED.fieldNames()})
-    return decode
+def decoded_batches(batches: Iterator[pa.RecordBatch], kept: list[str], schema_id: int = SCHEMA_ID) -> Iterator[pa.RecordBatch]:
+    """The ``kept`` columns and the decode result of every frame.
+
+    A decoded book takes many times the memory of its frame, so only ``SLICE`` frames are decoded at a time.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE):
+            part = batch.slice(start, SLICE)
+            rows = [decode_frame(value, schema_id) for value in part.column("value").to_pylist()]
+            fields = [pa.array([row.get(field.name) for row in rows], field.type) for field in to_arrow_schema(DECODED)]
+            yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *fields], [*kept, *DECODED.names])
 
 
 def decoded_frames(frames: DataFrame, schema_id: int = SCHEMA_ID, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every frame with its decode result: reason (null when decoded) and the record fields."""
-    return (frames.select("log_offset", "log_partition", *carry, _decoder(schema_id)(F.col("value")).alias("d"))
-            .select("log_offset", "log_partition", *carry, "d.*"))
+    kept = ["log_offset", "log_partition", *carry]
+    read = frames.select(*dict.fromkeys([*kept, "value"]))
+    return read.mapInArrow(lambda batches: decoded_batches(batches, kept, schema_id),
+                           T.StructType([*(read.schema[name] for name in kept), *DECODED.fields]))
 
 
 def decode_books(frames: DataFrame, schema_id: int = SCHEMA_ID) -> DataFrame:

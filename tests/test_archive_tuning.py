@@ -6,6 +6,7 @@ import math
 from statistics import median
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +138,11 @@ def test_each_run_publishes_the_next_version_of_the_latest_values(spark, small,
     want = sv.upsert_latest(et.closed_imbalance(read_table(spark, small, "book_log")), read_table(spark, small, "latest_dump"))
     assert first == sorted(map(tuple, want.collect())) and complete_versions(spark, store) == [0, 1]
     assert sorted(map(tuple, jobs.upsert_latest(spark, small, store).collect())) == first and complete_versions(spark, store) == [0, 1, 2]
+
+
+def test_frames_are_decoded_a_few_at_a_time():
+    n = 2 * wire.SLICE + 1
+    batch = pa.RecordBatch.from_pydict({"log_offset": list(range(n)), "value": [b"\0"] * n})
+    parts = list(wire.decoded_batches(iter([batch]), ["log_offset"]))
+    assert [p.num_rows for p in parts] == [wire.SLICE, wire.SLICE, 1]
+    assert [x for p in parts for x in p.column("log_offset").to_pylist()] == list(range(n))
