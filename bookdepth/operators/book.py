@@ -17,8 +17,6 @@ chunk and one full book, however long or hot a session is.
 
 from __future__ import annotations
 
-import bisect
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookdepth.functions.numbers import DELETE_QUANTITY, parse_number_text, to_double
+from bookdepth.functions.numbers import DELETE_QUANTITY, PLAIN_DECIMAL_PATTERN, parse_number_text, to_double
 from bookdepth.operators import sequencing as sq
 from bookdepth.operators.ordered import DEFAULT_ROWS_PER_CHUNK
 from bookdepth.schemas import SIDE
@@ -35,6 +33,7 @@ from bookdepth.sources.store import materialize
 
 PUBLISHED_DEPTH = 20
 FOLD_DIFFS = 4096
+BLOCK_CELLS = 1 << 20  # of the replay's table, 4 MB
 
 BOOK_EVENTS_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -139,93 +138,104 @@ def level_lifetimes(diffs: DataFrame, snapshots: DataFrame, warmup: int = sq.WAR
 # Book after every live diff
 # ---------------------------------------------------------------------------
 
-def _price_key(side: str, price: str) -> tuple:
-    """Best-first key: valid numbers by price (NaN above every number), then text;
-    invalid texts last in text order."""
-    valid, num = parse_number_text(price)
-    if not valid:
-        return (1, 0, 0.0, price)
-    if num != num:
-        return (0, 0 if side == "bid" else 2, 0.0, price)
-    return (0, 1, -num if side == "bid" else num, price)
-
-
-class _Side:
-    """One side of a book during a replay.
+def price_ranks(side: str, texts: pa.Array) -> np.ndarray:
+    """The place of each distinct price text, best first.
 
-    Every entry of the chunk has a number, and every price text a rank, best first. So the book is a
-    sorted list of ranks and, per rank, the entry that set it last.
+    Valid numbers come by price (NaN above every number), then text; invalid texts last, in text order.
     """
-
-    def __init__(self, side: str, column: pa.ChunkedArray):
-        lists = column.combine_chunks()
-        self.levels = lists.flatten()
-        prices, quantities = self.levels.flatten()
-        self.ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).tolist()
-        coded = prices.dictionary_encode(null_encoding="encode")
-        texts = coded.dictionary.to_pylist()
-        rank = np.empty(len(texts), np.int64)
-        rank[sorted(range(len(texts)), key=lambda i: _price_key(side, texts[i]))] = np.arange(len(texts))
-        self.ranks = rank[coded.indices.to_numpy()].tolist()
-        self.deletes = pc.fill_null(pc.equal(quantities, DELETE_QUANTITY), False).to_pylist()
-        self.book: list[int] = []
-        self.entry = [-1] * len(texts)
-        self.next = 0
-        self.published: list[int] = []
-        self.sizes: list[int] = []
-
-    def apply(self, row: int, seed: bool) -> None:
-        """The entries of one row, in order; those of a seed never delete."""
-        for i in range(self.next, self.ends[row]):
-            rank = self.ranks[i]
-            if seed or not self.deletes[i]:
-                if self.entry[rank] < 0:
-                    bisect.insort(self.book, rank)
-                self.entry[rank] = i
-            elif self.entry[rank] >= 0:
-                del self.book[bisect.bisect_left(self.book, rank)]
-                self.entry[rank] = -1
-        self.next = self.ends[row]
-
-    def publish(self, depth: int) -> None:
-        top = self.book[:depth]
-        self.published += map(self.entry.__getitem__, top)
-        self.sizes.append(len(top))
-
-    def books(self) -> pa.ListArray:
-        offsets = np.r_[0, np.cumsum(self.sizes, dtype=np.int64)].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), self.levels.take(pa.array(self.published, pa.int64())))
+    plain = pc.fill_null(pc.match_substring_regex(texts, PLAIN_DECIMAL_PATTERN), False)
+    number = pc.cast(pc.if_else(plain, texts, None), pa.float64()).to_numpy(zero_copy_only=False).copy()
+    valid = plain.to_numpy(zero_copy_only=False).copy()
+    for i in np.flatnonzero(~valid):
+        valid[i], number[i] = parse_number_text(texts[i].as_py())
+    nan = np.isnan(number)
+    nan_rank = np.where(nan, 0 if side == "bid" else 2, 1)
+    number = np.where(nan, 0.0, -number if side == "bid" else number)
+    text = np.empty(len(texts), np.int64)
+    text[pc.sort_indices(texts).to_numpy()] = np.arange(len(texts))
+    rank = np.empty(len(texts), np.int64)
+    rank[np.lexsort((text, number, nan_rank, ~valid))] = np.arange(len(texts))
+    return rank
+
+
+def published_entries(row: np.ndarray, rank: np.ndarray, deletes: np.ndarray, seeds: int, publish: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per published row, how many levels it shows, and the entry that set each of them last, best first.
+
+    Entries are in replay order, the first ``seeds`` from the seed. For a block of rows, a table of rows by levels holds the
+    last entry so far, doubled, plus 1 if it deletes. Levels behind the ``depth`` best ones that are never deleted cannot
+    show, so the table is narrow.
+    """
+    kept = np.setdiff1d(rank[:seeds], rank[deletes])
+    levels = int(kept[depth - 1] if len(kept) >= depth else rank.max(initial=0)) + 1
+    near = np.flatnonzero(rank < levels)
+    marked = (near * 2 + deletes[near]).astype(np.int32)
+    before, step = np.full(levels, -1, np.int32), max(1, BLOCK_CELLS // levels)
+    sizes, entries = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for start in range(0, len(publish), step):
+        here = slice(*np.searchsorted(row[near], [start, start + step]))
+        last = np.full((len(publish[start:start + step]), levels), -1, np.int32)
+        last[row[near[here]] - start, rank[near[here]]] = marked[here]
+        last[0] = np.maximum(last[0], before)
+        np.maximum.accumulate(last, axis=0, out=last)
+        before, last = last[-1].copy(), last[publish[start:start + step]]
+        shown = last & 1 == 0  # -1, for no entry, is odd too
+        shown &= np.cumsum(shown, axis=1, dtype=np.int32) <= depth
+        sizes.append(np.count_nonzero(shown, axis=1))
+        entries.append(last[shown] // 2)
+    return np.concatenate(sizes), np.concatenate(entries)
+
+
+def published_side(side: str, column: pa.ChunkedArray, seeded: bool, publish: np.ndarray, depth: int) -> pa.ListArray:
+    """One side of the book after each published row; the entries of a seed, the first row, never delete."""
+    lists = column.combine_chunks()
+    levels, counts = lists.flatten(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+    prices, quantities = levels.flatten()
+    coded = prices.dictionary_encode(null_encoding="encode")
+    deletes = pc.fill_null(pc.equal(quantities, DELETE_QUANTITY), False).to_numpy(zero_copy_only=False).copy()
+    seeds = int(counts[0]) if seeded else 0
+    deletes[:seeds] = False
+    sizes, entries = published_entries(np.repeat(np.arange(len(counts)), counts), price_ranks(side, coded.dictionary)[coded.indices.to_numpy()],
+                                       deletes, seeds, publish, depth)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), levels.take(pa.array(entries)))
 
 
 def fold_books(rows: pa.Table, depth: int = PUBLISHED_DEPTH) -> pa.Table:
     """Replays one chunk: its seed (position -1), then its diffs in order; gives the book after each published one."""
     rows = rows.sort_by("position")
-    sides = [_Side("bid", rows["bids"]), _Side("ask", rows["asks"])]
-    publish = rows["publish"].to_pylist()
-    for row, position in enumerate(rows["position"].to_pylist()):
-        for side in sides:
-            side.apply(row, position < 0)
-            if publish[row]:
-                side.publish(depth)
+    publish = rows["publish"].to_numpy()
+    seeded = rows.num_rows > 0 and rows["position"][0].as_py() < 0
+    bids, asks = (published_side(side, rows[name], seeded, publish, depth) for side, name in (("bid", "bids"), ("ask", "asks")))
     rows = rows.filter(rows["publish"])
     return pa.table({"symbol": rows["symbol"], "event_time": rows["event_time"], "last_update_id": rows["last_update_id"],
-                     "bids": sides[0].books(), "asks": sides[1].books(), "arrival_seq": rows["arrival_seq"],
-                     "session_id": rows["session_id"]})
+                     "bids": bids, "asks": asks, "arrival_seq": rows["arrival_seq"], "session_id": rows["session_id"]})
+
 
+def replay_chunk(levels: pa.Table, order: pa.Table, depth: int = PUBLISHED_DEPTH) -> pa.Table:
+    """Brings one chunk's level lists into the order of its sequenced diffs and replays them.
 
-def chunk_seeds(seq: DataFrame, snapshots: DataFrame, fold_diffs: int) -> DataFrame:
-    """The book at the start of every chunk of ``fold_diffs`` diffs: session_id, chunk, bids, asks.
+    ``levels`` are captured rows, copies included, and the chunk's seed, which has no arrival_seq. ``order`` has one
+    row per diff to replay or publish; a stale diff publishes but changes nothing.
+    """
+    seed = pa.table({"position": pa.array([-1], pa.int32()), "applied": [True], "publish": [False]})
+    order = pa.concat_tables([order, seed], promote_options="default")
+    at = pc.index_in(order["arrival_seq"], value_set=levels["arrival_seq"].combine_chunks())
+    changed = pc.if_else(order["applied"], at, None)
+    rows = {name: levels[name].take(at) for name in ("symbol", "event_time")} | {name: levels[name].take(changed) for name in ("bids", "asks")}
+    return fold_books(pa.table({**{name: order[name] for name in ("session_id", "arrival_seq", "position", "publish", "last_update_id")}, **rows}), depth)
+
+
+def chunk_seeds(diffs: DataFrame, order: DataFrame, starts: DataFrame, snapshots: DataFrame, fold_diffs: int) -> DataFrame:
+    """The book at the start of every chunk of diffs: session_id, chunk, bids, asks.
 
     A session's first chunk starts as its snapshot. For later ones, the entries of a chunk are first reduced
     to the last one per level; a level is then listed for every chunk up to the next one that changes it.
     """
-    chunk = F.floor(F.col("position") / F.lit(fold_diffs)).cast("long")
-    last = seq.groupBy("session_id").agg(F.floor(F.max("position") / F.lit(fold_diffs)).cast("long").alias("last_chunk"))
-    first = (sq.distinct_snapshots(snapshots).join(last, "session_id", "left_semi")
-             .select("session_id", F.lit(0).cast("long").alias("chunk"), "bids", "asks"))
-    long = last.where("last_chunk > 0")
-    earlier = seq.join(long, "session_id").where(chunk < F.col("last_chunk"))
+    first = snapshots.select("session_id", F.lit(0).cast("long").alias("chunk"), "bids", "asks")
+    long = starts.select("session_id", F.array_max("starts.chunk").alias("last_chunk"))
+    earlier = (diffs.join(long, "session_id").select("session_id", "arrival_seq", "bids", "asks").dropDuplicates(["session_id", "arrival_seq"])
+               .join(order.join(long, "session_id").where("chunk < last_chunk"), ["session_id", "arrival_seq"]))
     entries = level_entries(earlier, snapshots.join(long, "session_id", "left_semi"))
+    chunk = F.floor(F.col("position") / F.lit(fold_diffs)).cast("long")
     level = ["session_id", "side", "price"]
     changes = (entries.groupBy(*level, F.greatest(chunk, F.lit(0)).alias("since"))
                .agg(F.max_by(F.struct("quantity", "is_delete"), F.struct("position", "idx")).alias("l")).select(*level, "since", "l.*"))
@@ -237,22 +247,33 @@ def chunk_seeds(seq: DataFrame, snapshots: DataFrame, fold_diffs: int) -> DataFr
 
 
 def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
-                   fold_diffs: int = FOLD_DIFFS) -> DataFrame:
+                   fold_diffs: int = FOLD_DIFFS, diffs: DataFrame | None = None) -> DataFrame:
     """Top-``depth`` book after every live applied or stale diff, with its session_id.
 
-    The sequenced diffs feed both the seeds and the replay, so they are written once below the
-    checkpoint folder and read back rather than recomputed.
+    Diffs are sequenced on their ids alone, and that narrow result is written once below the checkpoint folder. The
+    level lists go straight from ``diffs``, the captured rows behind ``seq``, to the replay: they are shuffled once.
     """
+    diffs = seq if diffs is None else diffs
+    folder = run_folder(seq.sparkSession, "sequenced_diffs")
     applied, live = F.col("status") == sq.APPLIED, ~F.col("warmup") & F.col("status").isin(sq.APPLIED, sq.STALE)
-    seq = materialize(seq.where(applied | live).select("session_id", "position", "status", live.alias("publish"), "symbol", "event_time",
-                                                       F.col("last_after").alias("last_update_id"), "arrival_seq", "bids", "asks"),
-                      run_folder(seq.sparkSession, "sequenced_diffs"))
-    entries = lambda side: F.when(applied, F.col(side)).alias(side)  # a stale diff changes nothing
-    diffs = seq.select("session_id", F.floor(F.col("position") / F.lit(fold_diffs)).cast("long").alias("chunk"), "position", "publish",
-                       "symbol", "event_time", "last_update_id", "arrival_seq", entries("bids"), entries("asks"))
-    seeds = chunk_seeds(seq, snapshots, fold_diffs).withColumns({"position": F.lit(-1), "publish": F.lit(False)})
-    return (diffs.unionByName(seeds, allowMissingColumns=True).groupBy("session_id", "chunk")
-            .applyInArrow(lambda rows: fold_books(rows, depth), schema=BOOK_EVENTS_SCHEMA))
+    order = materialize(seq.where(applied | live).select(
+        "session_id", "arrival_seq", "position", F.floor(F.col("position") / F.lit(fold_diffs)).cast("long").alias("chunk"), "status",
+        applied.alias("applied"), live.alias("publish"), F.col("last_after").alias("last_update_id")), folder + "/order")
+    # Where the later chunks of long sessions start: one entry per ``fold_diffs`` diffs at most.
+    starts = materialize(order.where("chunk > 0").groupBy("session_id", "chunk").agg(F.min("arrival_seq").alias("start"))
+                         .groupBy("session_id").agg(F.collect_list(F.struct("start", "chunk")).alias("starts")), folder + "/starts")
+    begun = F.filter("starts", lambda s: s["start"] <= F.col("arrival_seq"))
+    levels = (diffs.join(starts, "session_id", "left")
+              .select("session_id", F.coalesce(F.array_max(begun)["chunk"], F.lit(0)).cast("long").alias("chunk"), "arrival_seq", "symbol", "event_time", "bids", "asks")
+              .unionByName(chunk_seeds(diffs, order, starts, snapshots, fold_diffs), allowMissingColumns=True))
+    return (levels.groupBy("session_id", "chunk").cogroup(order.drop("status").groupBy("session_id", "chunk"))
+            .applyInArrow(lambda rows, order: replay_chunk(rows, order, depth), schema=BOOK_EVENTS_SCHEMA))
+
+
+def published_books(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH, warmup: int = sq.WARMUP_DIFFS,
+                    fold_diffs: int = FOLD_DIFFS, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """The books of ``book_events`` with their session_id."""
+    return book_events_of(sq.sequenced(diffs, snapshots, warmup, rows_per_chunk), snapshots, depth, fold_diffs, diffs)
 
 
 def book_events(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
@@ -264,8 +285,7 @@ def book_events(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_D
     republishes the unchanged book with its own event time; nothing follows
     a session's first gap.
     """
-    seq = sq.sequenced(diffs, snapshots, warmup, rows_per_chunk)
-    return book_events_of(seq, snapshots, depth, fold_diffs).drop("session_id")
+    return published_books(diffs, snapshots, depth, warmup, fold_diffs, rows_per_chunk).drop("session_id")
 
 
 def best_quotes(books: DataFrame) -> DataFrame:

@@ -25,11 +25,6 @@ GAPS = T.StructType([
 ])
 
 
-def published(diffs: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The books of ``book_events`` with their session_id."""
-    return bk.book_events_of(sq.sequenced(diffs, snapshots), snapshots)
-
-
 def over_captured_feed(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None, name: str, schema: T.StructType,
                        derive: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Read both captured tables as streams and keep the output ``name`` current below ``out``."""
@@ -46,7 +41,7 @@ def stream_book_events(spark: SparkSession, root: str, out: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Books published over the feeds read as streams; equal to the batch rebuild."""
     return over_captured_feed(spark, root, out or run_folder(spark, "stream_book_events"), max_files_per_trigger,
-                              "books", bk.BOOK_EVENTS_SCHEMA, published).drop("session_id")
+                              "books", bk.BOOK_EVENTS_SCHEMA, bk.published_books).drop("session_id")
 
 
 def gap_alert_stream(spark: SparkSession, root: str, out: str | None = None,

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bookdepth.functions.text import utc_hour
+from bookdepth.operators import book as bk
 from bookdepth.operators import eventtime as et
 from bookdepth.operators import history as hi
 from bookdepth.operators import imbalance as im
 from bookdepth.operators import serving as sv
-from bookdepth.plans.feed import published
 from bookdepth.plans.log import FRAMES, framed
 from bookdepth.schemas import FEED_MESSAGES, IMBALANCE, TABLES
 from bookdepth.session import run_folder
@@ -58,7 +58,7 @@ def first_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def log_and_events(spark: SparkSession, diffs: DataFrame, snapshots: DataFrame) -> dict[str, DataFrame]:
     """The frames that the sessions publish, and the narrow rows that the metric needs of their valid books."""
-    books = materialize(published(diffs, first_snapshots(snapshots)), run_folder(spark, "published_books"))
+    books = materialize(bk.published_books(diffs, first_snapshots(snapshots)), run_folder(spark, "published_books"))
     events = im.book_weights(im.valid_books(books)).withColumnRenamed("arrival_seq", "log_offset").select(*EVENTS.fieldNames())
     return {"log": framed(books, carry=("session_id",)).sortWithinPartitions("symbol", "arrival_seq"), "events": events}
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bookdepth.functions.numbers import history_double, is_number
 from bookdepth.functions.rounding import fixed_exact
 from bookdepth.functions.text import utc_hour
-from bookdepth.operators.book import book_events_of, fold_books
+from bookdepth.operators.book import book_events_of, fold_books, replay_chunk
 from bookdepth.operators import sequencing as sq
 from bookdepth.schemas import TABLES
 from bookdepth.sources import feed
@@ -74,3 +74,17 @@ def test_a_chunk_is_replayed_from_whole_diffs():
     assert got["arrival_seq"].to_pylist() == [1, 2]
     assert got["bids"].to_pylist() == [side(("9.5", "3"), ("9", "2"), ("x", "5"))] * 2
     assert got["asks"].to_pylist() == [side(("11", "4"))] * 2
+
+
+def test_a_replay_takes_captured_rows_in_any_order_and_copies_once():
+    # A made-up chunk: diff 7 came twice, diff 8 is stale, and diff 9 was not sequenced.
+    level = pa.list_(pa.struct([("price", pa.string()), ("quantity", pa.string())]))
+    side = lambda *levels: [{"price": p, "quantity": q} for p, q in levels]
+    bids = [side(("3", "3")), side(("2", "2")), side(("1", "1")), side(("2", "2")), side(("4", "4"))]
+    levels = pa.table({"arrival_seq": [8, 7, None, 7, 9], "symbol": ["X"] * 5, "event_time": [80, 70, None, 70, 90],
+                       "bids": pa.array(bids, level), "asks": pa.array([[]] * 5, level)})
+    order = pa.table({"session_id": [1, 1], "arrival_seq": [7, 8], "position": pa.array([0, 1], pa.int32()), "applied": [True, False],
+                      "publish": [True, True], "last_update_id": [5, 5]})
+    got = replay_chunk(levels, order)
+    assert got["event_time"].to_pylist() == [70, 80]
+    assert got["bids"].to_pylist() == [side(("2", "2"), ("1", "1"))] * 2
