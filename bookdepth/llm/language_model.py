@@ -7,9 +7,9 @@ the more it reads like trusted text.
 
 Words and word pairs are known by 64-bit hashes. The loss of a pair is one term of the pair and its
 word, and one of the word before alone. So words are dealt out by word: one task sees all occurrences
-of a word and of the pairs it ends, counts them, and adds both terms to their documents. Words too
-frequent for one task, at most a fixed number, are counted beforehand and dealt out by pair instead;
-pairs that are too frequent themselves are scored where they are read.
+of a word and of the pairs it ends, counts them, and returns both terms to the batch of documents that they came from, in one row per batch;
+there they are added up. Words too frequent for one task, at most a fixed number, are counted
+beforehand and dealt out by pair instead; pairs that are too frequent themselves are scored where they are read.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,6 +144,12 @@ def count_frequent(docs: DataFrame, least: int) -> Counts:
     return Counts(found["word"].distinct if found else 0, both("word"), both("start"), table("word"), table("pair"))
 
 
+def document_losses(frame: pd.DataFrame) -> pd.DataFrame:
+    """One row per document of a batch, from the losses that all parts found for it."""
+    doc, at = np.unique(np.concatenate([np.cumsum(steps) for steps in frame.docs]), return_inverse=True)
+    return pd.DataFrame({"doc_id": doc, "loss": np.bincount(at, np.concatenate(frame.losses.to_list()))})
+
+
 def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
     """doc_id, n_words and loss_difference (per word) of every document.
 
@@ -160,9 +167,12 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["part", "in_target", "docs", "rows", "words", "runs", "pairs", "losses"]
+        names = ["batch", "part", "in_target", "docs", "rows", "words", "runs", "pairs", "losses"]
         longs, shorts = pa.list_(pa.int64()), pa.list_(pa.int16())
+        steps = lambda ids: pa.array([np.diff(ids, prepend=0)])  # between ids: they take less room than these
+        number = TaskContext.get().partitionId() << 32
         for batch in (b.slice(k, ROWS) for b in sliced(batches) for k in range(0, b.num_rows, ROWS)):
+            number += 1
             row, word, pair, last = word_pairs(batch.column("text"))
             if not len(row):
                 continue
@@ -175,7 +185,7 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
             loss += np.bincount(row[follows], model.before_term([n[follows] for n in single], own[follows]), batch.num_rows)
             loss += np.bincount(row[often], model.pair_term([n[often] for n in both], [n[often] for n in single], own[often]), batch.num_rows)
             some = int(word[0] >> np.uint64(32)) * parts >> 32  # any part will do
-            yield pa.RecordBatch.from_arrays([pa.array([some], pa.int32()), pa.array([False]), pa.array([ids]), *(pa.array([[]], k) for k in (shorts, longs, pa.list_(pa.int32()), longs)),
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([some], pa.int32()), pa.array([False]), steps(ids), *(pa.array([[]], k) for k in (shorts, longs, pa.list_(pa.int32()), longs)),
                                               pa.array([loss], pa.list_(pa.float64()))], names)
             row, word, pair, last, known = (x[~often] for x in (row, word, pair, last, known))
             part = (np.where(known, pair, word) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
@@ -186,7 +196,7 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
             for a, b in zip(edges, [*edges[1:], len(part)]):
                 runs = np.flatnonzero(np.r_[True, word[a + 1:b] != word[a:b - 1]])
                 there = np.bincount(row[a:b], minlength=batch.num_rows) > 0
-                yield pa.RecordBatch.from_arrays([pa.array([part[a] // 2], pa.int32()), pa.array([bool(part[a] % 2)]), pa.array([ids[there]]),
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part[a] // 2], pa.int32()), pa.array([bool(part[a] % 2)]), steps(ids[there]),
                                                   pa.array([(np.cumsum(there) - 1)[row[a:b]].astype(np.int16)], shorts),
                                                   pa.array([word[a:b][runs].view(np.int64)]), pa.array([np.diff(np.r_[runs, b - a]).astype(np.int32)]),
                                                   pa.array([pair[a:b].view(np.int64)]), pa.array([[]], pa.list_(pa.float64()))], names)
@@ -207,17 +217,19 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
         follows = ~known & (pair & LAST == 0)
         loss[follows] += model.before_term([n[follows] for n in single], own[follows])
         # Each row of the frame lists its documents once; its words name them by their place in that list.
-        first = np.r_[0, np.cumsum(frame.docs.str.len())[:-1]]
-        place = np.concatenate(frame.rows.to_list()).astype(np.int64) + np.repeat(first, frame.rows.str.len())
-        doc, where = np.unique(np.concatenate(frame.docs.to_list()), return_inverse=True)
-        losses = np.bincount(place, loss, len(where))
-        losses[np.repeat(frame.losses.str.len().to_numpy() > 0, frame.docs.str.len())] += np.concatenate(frame.losses.to_list())
-        return pd.DataFrame({"doc_id": doc, "loss": np.bincount(where, losses)})
+        listed = frame.docs.str.len().to_numpy()
+        first = np.r_[0, np.cumsum(listed)]
+        place = np.concatenate(frame.rows.to_list()).astype(np.int64) + np.repeat(first[:-1], frame.rows.str.len())
+        losses = np.bincount(place, loss, first[-1])
+        losses[np.repeat(frame.losses.str.len().to_numpy() > 0, listed)] += np.concatenate(frame.losses.to_list())
+        return pd.DataFrame({"batch": frame.batch, "docs": frame.docs, "losses": np.split(losses, first[1:-1])})
 
     sizes = docs.select("doc_id", F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"), F.lit(0.0).alias("loss"))
     if counts.total[1]:
-        dealt = marked.mapInArrow(deal, "part int, in_target boolean, docs array<long>, rows array<short>, words array<long>, runs array<int>, pairs array<long>, losses array<double>")
-        sizes = sizes.union(dealt.groupBy("part").applyInPandas(gather, "doc_id long, loss double").select("doc_id", F.lit(0).cast("long"), "loss"))
+        dealt = marked.mapInArrow(deal, "batch long, part int, in_target boolean, docs array<long>, rows array<short>, words array<long>, runs array<int>, pairs array<long>, losses array<double>")
+        losses = (dealt.groupBy("part").applyInPandas(gather, "batch long, docs array<long>, losses array<double>")
+                  .groupBy("batch").applyInPandas(document_losses, "doc_id long, loss double"))
+        sizes = sizes.union(losses.select("doc_id", F.lit(0).cast("long"), "loss"))
     return (sizes.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("loss").alias("loss"))
             .select("doc_id", "n_words", (F.col("loss") / F.greatest("n_words", F.lit(1))).alias("loss_difference")))
 

@@ -6,9 +6,12 @@ import random
 import re
 from itertools import permutations
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from bookdepth.llm import circulant_minhash, filter_audit, spelling
+from bookdepth.llm.language_model import document_losses
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,3 +106,10 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch):
 def test_words_are_counted_over_all_texts(spark):
     docs = spark.createDataFrame([(1, "Apples, apples! ÄPFEL-apples"), (2, None), (3, "apples apples short"), (3, "")], "doc_id long, text string")
     assert [tuple(r) for r in spelling.count_words(docs).collect()] == [("apples", 5)]
+
+
+def test_losses_of_all_parts_give_one_row_per_document():
+    # Made-up losses: two parts saw documents 5 and 9 of one batch, a third part only 9; ids are kept as steps.
+    frame = pd.DataFrame({"batch": [1, 1, 1], "docs": [np.array([5, 4]), np.array([5, 4]), np.array([9])],
+                          "losses": [np.array([1.0, 2.0]), np.array([0.5, 0.25]), np.array([4.0])]})
+    assert document_losses(frame).values.tolist() == [[5, 1.5], [9, 6.25]]
