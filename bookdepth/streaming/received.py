@@ -21,6 +21,7 @@ from bookdepth.sources.store import VersionedTable
 
 RUN = T.StructField("run", T.LongType())
 MARKER = T.StructType([RUN])
+SESSIONS = T.StructType([T.StructField("session_id", T.LongType()), RUN])
 
 
 class ReceivedFeed:
@@ -31,12 +32,15 @@ class ReceivedFeed:
         self.complete = VersionedTable(spark, f"{self.root}/_complete", MARKER)
         newest = self.complete.newest_before()
         self.run = 0 if newest is None else newest + 1
+        self.listed: DataFrame | None = None
 
     def receive(self, stream: DataFrame, name: str, tables: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
         """Store what is new in ``stream``, dealt to tables. A repeated batch replaces its own files."""
         def store(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            for table, rows in tables(batch).items():
+            dealt = tables(batch)
+            if len(dealt) > 1:  # otherwise it is read only once
+                batch.persist()
+            for table, rows in dealt.items():
                 rows.write.mode("overwrite").parquet(f"{self.root}/{table}/run={self.run}/batch={batch_id}")
             batch.unpersist()
 
@@ -50,8 +54,17 @@ class ReceivedFeed:
         return known.select(*schema.fieldNames(), "run")
 
     def sessions(self, diffs: DataFrame, snapshots: DataFrame) -> DataFrame:
-        """Each session with the last run in which it received something."""
-        return diffs.select("session_id", "run").union(snapshots.select("session_id", "run")).groupBy("session_id").agg(F.max("run").alias("run"))
+        """Each session with the last run in which it received something.
+
+        The list is written once a run, when all is received. It is small beside the feed and the results, so Spark can
+        broadcast it to them instead of shuffling their rows.
+        """
+        if self.listed is None:
+            rows = diffs.select("session_id", "run").union(snapshots.select("session_id", "run"))
+            table = VersionedTable(self.spark, f"{self.root}/_sessions", SESSIONS)
+            table.write(rows.groupBy("session_id").agg(F.max("run").alias("run")), self.run)
+            self.listed = table.read(self.run)
+        return self.listed
 
     def derive(self, diffs: DataFrame, snapshots: DataFrame, outputs: Callable[[DataFrame, DataFrame], dict[str, DataFrame]]) -> None:
         """Derive the sessions of this run again; each output holds session_id."""

@@ -14,6 +14,7 @@ import pytest
 from bookdepth import jobs
 from bookdepth.operators import eventtime as et
 from bookdepth.plans import feed, log, metric
+from bookdepth.schemas import TABLES
 from bookdepth.sources.tables import read_table
 from bookdepth.streaming import metric_job as mj
 from helpers import assert_frames_equal
@@ -137,3 +138,14 @@ def test_writing_the_log_rebuilds_the_books_once(spark, data_root, monkeypatch,
     else:
         frames = log.published_frames(read_table(spark, root, "depth_diffs"), read_table(spark, root, "depth_snapshots"))
     assert len(frames.collect()) == rebuilt.value > 0
+
+
+def test_streamed_books_are_read_without_the_received_rows(spark, tmp_path):
+    level = [("1.5", "2.0")]
+    rows = {"depth_diffs": [(n, "AAA", 1, 1000 + n, n, n, level, level) for n in range(1, 13)],
+            "depth_snapshots": [(1, "AAA", datetime(2026, 1, 1), 0, level, level)]}
+    for table, some in rows.items():
+        spark.createDataFrame(some, TABLES[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    books = feed.stream_book_events(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [r.arrival_seq for r in books.orderBy("arrival_seq").collect()] == [11, 12]
+    assert not [file for file in books.inputFiles() if "/depth_" in file]
