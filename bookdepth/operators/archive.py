@@ -13,6 +13,7 @@ from bookdepth.session import run_folder
 from bookdepth.sources.store import materialize
 
 INTERVAL_MS = 60_000
+ENTRIES_PER_TASK = 1 << 19  # level changes that one task sorts
 
 
 def archive_points(seq: DataFrame, interval_ms: int = INTERVAL_MS) -> DataFrame:
@@ -47,7 +48,8 @@ def book_archive(diffs: DataFrame, snapshots: DataFrame, interval_ms: int = INTE
     """Each session's full-depth book as it stood before the first diff of each later interval.
 
     The changes between two archived books are first reduced to one per level; a level is then listed for every
-    archived book from its change up to its next one. No task holds a whole session.
+    archived book from its change up to its next one. No task holds a whole session. The changes are dealt once by level,
+    to more tasks the more there are, so that a task's memory does not grow with the feed.
     """
     seq = sq.sequenced(diffs, snapshots, rows_per_chunk=rows_per_chunk).where(F.col("status").isin(sq.APPLIED, sq.STALE))
     seq = materialize(seq, run_folder(seq.sparkSession, "archived_diffs"))
@@ -55,8 +57,10 @@ def book_archive(diffs: DataFrame, snapshots: DataFrame, interval_ms: int = INTE
     marked = seq.join(points.select("session_id", "position", F.lit(1).alias("entered")), ["session_id", "position"], "left")
     numbered = running_count(marked, ["session_id"], "arrival_seq", F.col("entered").isNotNull(), "points_before", rows_per_chunk)
     # The entries carry the number of archive points up to their diff in place of its arrival_seq; seeds have -1.
-    entries = bk.level_entries(numbered.withColumn("arrival_seq", F.col("points_before")), snapshots)
     level = ["session_id", "side", "price"]
+    listed = sum(rows.agg(F.sum(F.size("bids") + F.size("asks"))).first()[0] or 0 for rows in (seq, snapshots))
+    entries = (bk.level_entries(numbered.withColumn("arrival_seq", F.col("points_before")), snapshots)
+               .repartition(1 + listed // ENTRIES_PER_TASK, *level))
     changes = (entries.groupBy(*level, F.greatest("arrival_seq", F.lit(0)).alias("since"))
                .agg(F.max_by(F.struct("quantity", "is_delete"), F.struct("position", "idx")).alias("l")).select(*level, "since", "l.*"))
     last = points.groupBy("session_id").agg(F.max("point").cast("long").alias("last_point"))

@@ -31,6 +31,16 @@ def small(data_root):
     return f"{data_root}/sf0.001"
 
 
+def test_archive_deals_level_changes_to_more_tasks_the_more_there_are(spark, small, monkeypatch):
+    diffs, snapshots = read_table(spark, small, "depth_diffs"), read_table(spark, small, "depth_snapshots")
+    dealt, repartition = [], type(diffs).repartition
+    monkeypatch.setattr(type(diffs), "repartition", lambda self, n, *keys: dealt.append((n, keys)) or repartition(self, n, *keys))
+    monkeypatch.setattr(ar, "ENTRIES_PER_TASK", 1000)
+    rows = [{tuple(map(str, r)) for r in ar.book_archive(diffs, s, 2000).collect()} for s in (snapshots, snapshots.union(snapshots))]
+    few, many = (n for n, keys in dealt if "price" in keys)
+    assert 1 < few < many and rows[0] == rows[1] != set()
+
+
 def test_archived_books_equal_a_loop_and_can_be_resumed_from(spark, small):
     diffs, snapshots = read_table(spark, small, "depth_diffs"), read_table(spark, small, "depth_snapshots")
     interval = 2000
