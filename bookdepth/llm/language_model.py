@@ -33,6 +33,7 @@ SLICE = 1 << 12
 BROADCAST_ROWS = 1_000_000  # of trusted ids, about 16 MB; more are joined by a shuffle
 ROWS = 1 << 15  # of a batch, so that their numbers take two bytes
 LAST = np.uint64(1)  # lowest bit of a dealt pair: no word follows
+PAIR_BYTES = 6  # of a dealt pair's hash; its word, dealt with it, tells the rest
 
 
 def word_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -51,6 +52,18 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return row, word, (pair ^ pair >> np.uint64(32)) & ~LAST, np.r_[new, True]
 
 
+def packed(pair: np.ndarray) -> bytes:
+    """The low ``PAIR_BYTES`` bytes of each hash."""
+    return pair.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+
+
+def unpacked(pairs: bytes) -> np.ndarray:
+    """What is left of the hashes that were packed."""
+    whole = np.zeros((len(pairs) // PAIR_BYTES, 8), np.uint8)
+    whole[:, :PAIR_BYTES] = np.frombuffer(pairs, np.uint8).reshape(-1, PAIR_BYTES)
+    return whole.view("<u8").ravel()
+
+
 def bucket(key: np.ndarray) -> np.ndarray:
     return (key >> np.uint64(64 - BITS)).astype(np.int64)
 
@@ -185,7 +198,7 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
             loss += np.bincount(row[follows], model.before_term([n[follows] for n in single], own[follows]), batch.num_rows)
             loss += np.bincount(row[often], model.pair_term([n[often] for n in both], [n[often] for n in single], own[often]), batch.num_rows)
             some = int(word[0] >> np.uint64(32)) * parts >> 32  # any part will do
-            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([some], pa.int32()), pa.array([False]), steps(ids), *(pa.array([[]], k) for k in (shorts, longs, pa.list_(pa.int32()), longs)),
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([some], pa.int32()), pa.array([False]), steps(ids), *(pa.array([[]], k) for k in (shorts, longs, pa.list_(pa.int32()))), pa.array([b""]),
                                               pa.array([loss], pa.list_(pa.float64()))], names)
             row, word, pair, last, known = (x[~often] for x in (row, word, pair, last, known))
             part = (np.where(known, pair, word) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
@@ -199,7 +212,7 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([part[a] // 2], pa.int32()), pa.array([bool(part[a] % 2)]), steps(ids[there]),
                                                   pa.array([(np.cumsum(there) - 1)[row[a:b]].astype(np.int16)], shorts),
                                                   pa.array([word[a:b][runs].view(np.int64)]), pa.array([np.diff(np.r_[runs, b - a]).astype(np.int32)]),
-                                                  pa.array([pair[a:b].view(np.int64)]), pa.array([[]], pa.list_(pa.float64()))], names)
+                                                  pa.array([packed(pair[a:b])]), pa.array([[]], pa.list_(pa.float64()))], names)
 
     def gather(frame: pd.DataFrame) -> pd.DataFrame:
         def counted(keys: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
@@ -207,13 +220,13 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
             return [np.bincount(x, minlength=len(found))[at] for x in (at, at[own == 1])]
 
         model = shared.value
-        pair = np.concatenate(frame.pairs.to_list()).view(np.uint64)
+        pair = unpacked(b"".join(frame.pairs))
         word = np.repeat(np.concatenate(frame.words.to_list()).view(np.uint64), np.concatenate(frame.runs.to_list()))
-        own = np.repeat(frame.in_target.to_numpy().astype(np.int64), frame.pairs.str.len())
+        own = np.repeat(frame.in_target.to_numpy().astype(np.int64), frame.rows.str.len())
         known, *single = look_up(model.words, word)
         for n, rare in zip(single, counted(word[~known], own[~known])):
             n[~known] = rare
-        loss = model.pair_term(counted(pair & ~LAST, own), single, own)
+        loss = model.pair_term(counted(pair & ~LAST ^ word, own), single, own)
         follows = ~known & (pair & LAST == 0)
         loss[follows] += model.before_term([n[follows] for n in single], own[follows])
         # Each row of the frame lists its documents once; its words name them by their place in that list.
@@ -226,7 +239,7 @@ def score(docs: DataFrame, labels: DataFrame, least: int = 1000) -> DataFrame:
 
     sizes = docs.select("doc_id", F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"), F.lit(0.0).alias("loss"))
     if counts.total[1]:
-        dealt = marked.mapInArrow(deal, "batch long, part int, in_target boolean, docs array<long>, rows array<short>, words array<long>, runs array<int>, pairs array<long>, losses array<double>")
+        dealt = marked.mapInArrow(deal, "batch long, part int, in_target boolean, docs array<long>, rows array<short>, words array<long>, runs array<int>, pairs binary, losses array<double>")
         losses = (dealt.groupBy("part").applyInPandas(gather, "batch long, docs array<long>, losses array<double>")
                   .groupBy("batch").applyInPandas(document_losses, "doc_id long, loss double"))
         sizes = sizes.union(losses.select("doc_id", F.lit(0).cast("long"), "loss"))

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from bookdepth.llm import circulant_minhash, filter_audit, spelling
-from bookdepth.llm.language_model import document_losses
+from bookdepth.llm.language_model import document_losses, packed, unpacked
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -113,3 +113,9 @@ def test_losses_of_all_parts_give_one_row_per_document():
     frame = pd.DataFrame({"batch": [1, 1, 1], "docs": [np.array([5, 4]), np.array([5, 4]), np.array([9])],
                           "losses": [np.array([1.0, 2.0]), np.array([0.5, 0.25]), np.array([4.0])]})
     assert document_losses(frame).values.tolist() == [[5, 1.5], [9, 6.25]]
+
+
+def test_dealt_pairs_keep_their_low_six_bytes():
+    pairs = np.array([0, 1, 0x0102030405060708, 2**64 - 1], np.uint64)
+    assert len(packed(pairs)) == 24 and unpacked(packed(pairs)).tolist() == [0, 1, 0x030405060708, 2**48 - 1]
+    assert unpacked(b"").tolist() == []
