@@ -17,6 +17,8 @@ chunk and one full book, however long or hot a session is.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -247,11 +249,15 @@ def chunk_seeds(diffs: DataFrame, order: DataFrame, starts: DataFrame, snapshots
 
 
 def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
-                   fold_diffs: int = FOLD_DIFFS, diffs: DataFrame | None = None) -> DataFrame:
+                   fold_diffs: int = FOLD_DIFFS, diffs: DataFrame | None = None,
+                   view: Callable[[pa.Table], pa.Table] | None = None, schema: T.StructType = BOOK_EVENTS_SCHEMA) -> DataFrame:
     """Top-``depth`` book after every live applied or stale diff, with its session_id.
 
     Diffs are sequenced on their ids alone, and that narrow result is written once below the checkpoint folder. The
     level lists go straight from ``diffs``, the captured rows behind ``seq``, to the replay: they are shuffled once.
+
+    Handing whole books back to Spark costs more than replaying them. A caller that needs less, or another form,
+    gives the ``view`` to take of each chunk's books where they are made, and the view's schema.
     """
     diffs = seq if diffs is None else diffs
     folder = run_folder(seq.sparkSession, "sequenced_diffs")
@@ -267,13 +273,14 @@ def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_
               .select("session_id", F.coalesce(F.array_max(begun)["chunk"], F.lit(0)).cast("long").alias("chunk"), "arrival_seq", "symbol", "event_time", "bids", "asks")
               .unionByName(chunk_seeds(diffs, order, starts, snapshots, fold_diffs), allowMissingColumns=True))
     return (levels.groupBy("session_id", "chunk").cogroup(order.drop("status").groupBy("session_id", "chunk"))
-            .applyInArrow(lambda rows, order: replay_chunk(rows, order, depth), schema=BOOK_EVENTS_SCHEMA))
+            .applyInArrow(lambda rows, order: replay_chunk(rows, order, depth) if view is None else view(replay_chunk(rows, order, depth)), schema=schema))
 
 
 def published_books(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH, warmup: int = sq.WARMUP_DIFFS,
-                    fold_diffs: int = FOLD_DIFFS, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """The books of ``book_events`` with their session_id."""
-    return book_events_of(sq.sequenced(diffs, snapshots, warmup, rows_per_chunk), snapshots, depth, fold_diffs, diffs)
+                    fold_diffs: int = FOLD_DIFFS, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+                    view: Callable[[pa.Table], pa.Table] | None = None, schema: T.StructType = BOOK_EVENTS_SCHEMA) -> DataFrame:
+    """The books of ``book_events`` with their session_id, or a ``view`` of them."""
+    return book_events_of(sq.sequenced(diffs, snapshots, warmup, rows_per_chunk), snapshots, depth, fold_diffs, diffs, view, schema)
 
 
 def book_events(diffs: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,

@@ -6,7 +6,8 @@ varints (low group first), strings as a byte length and UTF-8 bytes, arrays
 as blocks of (count, items) ended by a zero count.
 
 Encoding is built from column expressions (hex pieces joined and unhexed),
-so it runs in generated JVM code. Decoding needs a byte-level parser for a
+so it runs in generated JVM code. Books that are already in Arrow form are
+encoded there, column by column. Decoding needs a byte-level parser for a
 variable-length layout, so it is a small function over Arrow batches.
 """
 
@@ -14,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +89,40 @@ def encode_books(book_log: DataFrame, schema_id: int = SCHEMA_ID) -> DataFrame:
                                 F.col("bids"), F.col("asks"), schema_id).alias("value")))
 
 
+def varint(number: int) -> bytes:
+    """A long, zig-zag encoded, as a base-128 varint."""
+    rest, out = (number << 1) ^ (number >> 63), bytearray()
+    while rest > 0x7F:
+        out.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    return bytes([*out, rest])
+
+
+def _arrow_longs(numbers: pa.Array) -> pa.Array:
+    coded = numbers.dictionary_encode()
+    return pa.array([varint(number) for number in coded.dictionary.to_pylist()], pa.binary()).take(coded.indices)
+
+
+def _arrow_texts(texts: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(_arrow_longs(pc.binary_length(texts)), texts.cast(pa.binary()), b"")
+
+
+def _arrow_side(side: pa.ListArray) -> pa.Array:
+    sizes = pc.list_value_length(side)
+    prices, quantities = side.flatten().flatten()
+    levels = pc.fill_null(pc.binary_join_element_wise(_arrow_texts(prices), _arrow_texts(quantities), b""), b"")
+    ends = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
+    items = pc.binary_join(pa.ListArray.from_arrays(ends, levels), b"")
+    return pc.binary_join_element_wise(_arrow_longs(sizes), items, pc.if_else(pc.greater(sizes, 0), b"\0", b""), b"")
+
+
+def arrow_frames(books: pa.Table, schema_id: int = SCHEMA_ID) -> pa.Array:
+    """What ``frame_value`` makes of each book, for books in Arrow form."""
+    column = {name: books[name].combine_chunks() for name in ("symbol", "event_time", "last_update_id", "bids", "asks")}
+    return pc.binary_join_element_wise(b"\0" + schema_id.to_bytes(4, "big"), _arrow_texts(column["symbol"]), _arrow_longs(column["event_time"]),
+                                       _arrow_longs(column["last_update_id"]), _arrow_side(column["bids"]), _arrow_side(column["asks"]), b"")
+
+
 # ---------------------------------------------------------------------------
 # Decoding
 # ---------------------------------------------------------------------------

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bookdepth.functions.numbers import history_double, is_number
 from bookdepth.functions.rounding import fixed_exact
 from bookdepth.functions.text import utc_hour
-from bookdepth.operators.book import book_events_of, fold_books, replay_chunk
+from bookdepth.operators.book import book_events_of, fold_books, published_books, replay_chunk
 from bookdepth.operators import sequencing as sq
+from bookdepth.plans import log
 from bookdepth.schemas import TABLES
 from bookdepth.sources import feed
 from bookdepth.sources.wire import _varint_hex
@@ -88,3 +91,16 @@ def test_a_replay_takes_captured_rows_in_any_order_and_copies_once():
     got = replay_chunk(levels, order)
     assert got["event_time"].to_pylist() == [70, 80]
     assert got["bids"].to_pylist() == [side(("2", "2"), ("1", "1"))] * 2
+
+
+def replayed_feed(spark):
+    """Made-up diffs and snapshot of one session; the last books are crossed."""
+    snapshot = [(1, "AÄ", datetime(2026, 1, 1), 0, [("10.0", "1.0"), ("9.0", "2.0")], [("11.0", "1.0"), ("12.0", "3.0")])]
+    diffs = [(n, "AÄ", 1, 1000 + n, n, n, [("11.5", "4.0")] if n > 13 else [], [("11.0", f"{n}.0")]) for n in range(1, 16)]
+    return spark.createDataFrame(diffs, TABLES["depth_diffs"]), spark.createDataFrame(snapshot, TABLES["depth_snapshots"])
+
+
+def test_books_are_framed_where_they_are_replayed(spark):
+    tables = replayed_feed(spark)
+    frames = sorted(log.published(*tables).collect())
+    assert len(frames) == 5 and frames == sorted(log.framed(published_books(*tables), carry=("session_id",)).collect())

@@ -99,6 +99,17 @@ def test_gauge_rounds_exact_binary_values(spark):
     assert (g["gauge_pct"], g["color"], g["imbalance_text"], g["time_text"]) == (60.4, "green", "0.2083", "00:00:01")
 
 
+def test_frames_of_replayed_books_equal_those_of_logged_ones(spark):
+    # Made-up books: empty sides, long and non-ASCII texts, negative and very large ids.
+    rows = [(0, 0, "X", 1, 2, [("1", "2")], []), (1, 0, "Ä€", -1, 2**63 - 1, [], []), (2, 0, "", 1 << 40, -(2**63), [("9" * 64, ""), ("1.5", "€" * 3000)], [("7", "8")] * 70)]
+    logged = spark.createDataFrame(rows, BOOK_LOG)
+    expected = {r["log_offset"]: bytes(r["value"]) for r in wire.encode_books(logged).collect()}
+    books = logged.toArrow()
+    assert dict(zip(books["log_offset"].to_pylist(), wire.arrow_frames(books).to_pylist())) == expected
+    assert wire.arrow_frames(books.slice(1, 1)).to_pylist() == [expected[books["log_offset"][1].as_py()]]
+    assert wire.arrow_frames(books.slice(0, 0)).to_pylist() == []
+
+
 def test_golden_frame_and_round_trip(spark):
     books = spark.createDataFrame([(0, 0, "X", 1, 2, [("1", "2")], [])], BOOK_LOG)
     frame = wire.encode_books(books).first()
