@@ -248,6 +248,12 @@ def chunk_seeds(diffs: DataFrame, order: DataFrame, starts: DataFrame, snapshots
     return first.unionByName(alive.groupBy("session_id", "chunk").agg(side("bid").alias("bids"), side("ask").alias("asks")))
 
 
+def best_levels(books: pa.Table) -> pa.Table:
+    """Books with the best level of each side only."""
+    best = lambda side: pc.list_slice(books[side], 0, 1)
+    return pa.table({name: best(name) if name in ("bids", "asks") else books[name] for name in books.column_names})
+
+
 def book_events_of(seq: DataFrame, snapshots: DataFrame, depth: int = PUBLISHED_DEPTH,
                    fold_diffs: int = FOLD_DIFFS, diffs: DataFrame | None = None,
                    view: Callable[[pa.Table], pa.Table] | None = None, schema: T.StructType = BOOK_EVENTS_SCHEMA) -> DataFrame:

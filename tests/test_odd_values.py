@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bookdepth.functions.numbers import history_double, is_number
 from bookdepth.functions.rounding import fixed_exact
 from bookdepth.functions.text import utc_hour
-from bookdepth.operators.book import book_events_of, fold_books, published_books, replay_chunk
+from bookdepth.operators.book import best_levels, book_events_of, crossed_books, fold_books, published_books, replay_chunk
 from bookdepth.operators import sequencing as sq
 from bookdepth.plans import log
 from bookdepth.schemas import TABLES
@@ -100,6 +100,15 @@ def replayed_feed(spark):
     return spark.createDataFrame(diffs, TABLES["depth_diffs"]), spark.createDataFrame(snapshot, TABLES["depth_snapshots"])
 
 
+def test_crossed_books_need_only_the_best_levels_of_the_replay(spark):
+    tables = replayed_feed(spark)
+    best = published_books(*tables, view=best_levels)
+    assert {(len(r.bids), len(r.asks)) for r in best.collect()} == {(1, 1)}
+    found = sorted(crossed_books(best).collect())
+    assert [(r.arrival_seq, r.best_bid, r.best_ask) for r in found] == [(14, 11.5, 11.0), (15, 11.5, 11.0)]
+    assert found == sorted(crossed_books(published_books(*tables)).collect())
+
+
 def test_books_are_framed_where_they_are_replayed(spark):
     tables = replayed_feed(spark)
     frames = sorted(log.published(*tables).collect())
